@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,7 +131,5 @@ def repeated_texts(df: DataFrame, id_col: str = "article_id") -> DataFrame:
 def crosstab_share(df: DataFrame, group_col: str, label_col: str = "label") -> DataFrame:
     """Rows per (group, label) and their share of the group's rows."""
     counts = df.groupBy(group_col, label_col).agg(F.count(F.lit(1)).alias("rows"))
-    totals = counts.groupBy(group_col).agg(F.sum("rows").alias("_total"))
-    return counts.join(totals, counts[group_col].eqNullSafe(totals[group_col])).select(
-        counts[group_col], counts[label_col], counts["rows"], (counts["rows"] / totals["_total"]).alias("share")
-    )
+    group_rows = F.sum("rows").over(Window.partitionBy(group_col))
+    return counts.withColumn("share", F.col("rows") / group_rows)
