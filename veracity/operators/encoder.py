@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veracity.operators.ranking import with_global_offsets
+from veracity.session import ship_library
 
 PAD_ID, UNK_ID, CLS_ID, SEP_ID, MASK_ID = 0, 100, 101, 102, 103
 DEFAULT_MAX_LENGTH = 64
@@ -57,6 +58,7 @@ def wordpiece_ids(spark: SparkSession, df: DataFrame, text_col: str, vocab: Data
     lower-cased, split on spaces and punctuation, then greedy longest-match
     WordPiece with [UNK] for words without a cover or over 100 characters.
     """
+    ship_library(spark)
     shared = spark.sparkContext.broadcast(load_vocabulary(vocab))
     key = id(shared)
 
@@ -107,6 +109,7 @@ def batch_inference(
     maps padded ``(ids, mask)`` int arrays of shape (rows, length) to an
     array of shape (rows, ``out_dim``). Each call pads to its own longest row.
     """
+    ship_library(df.sparkSession)
     factory_key = id(model_factory)
     schema = T.StructType([*df.schema.fields, T.StructField(out_col, T.ArrayType(T.DoubleType()))])
 

@@ -1,0 +1,2 @@
+-- request_volume_by_window: reference query for DuckDB over the landed tables, registered as views by name.
+SELECT time_bucket(INTERVAL '1 hour', sent_at) AS window_start, coalesce(lower(trim(model)), 'tfidf') AS model, count(*) AS requests FROM (SELECT request_id, any_value(model) AS model, min(received_at) AS first_received, any_value(sent_at) AS sent_at FROM predict_requests GROUP BY request_id) WHERE first_received < time_bucket(INTERVAL '1 hour', sent_at) + INTERVAL '3 hours' GROUP BY ALL
