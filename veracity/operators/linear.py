@@ -11,6 +11,7 @@ weights, without materialising the vector.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -56,6 +57,17 @@ def with_predictions(df: DataFrame, margin_col: str = "margin") -> DataFrame:
     )
 
 
+# Examples per training partition. Every L-BFGS iteration runs one task per
+# partition, so small inputs train on few partitions and large ones on many.
+EXAMPLES_PER_PARTITION = 50_000
+
+
+def training_partitions(spark, n_examples: float, per_partition: int = EXAMPLES_PER_PARTITION) -> int:
+    """Partitions for an iterative fit: about ``per_partition`` examples each, at most 4 per core."""
+    cap = max(1, 4 * spark.sparkContext.defaultParallelism)
+    return int(min(max(1, math.ceil(n_examples / per_partition)), cap))
+
+
 def fit_logistic_regression(
     df: DataFrame,
     features_col: str = "features",
@@ -80,6 +92,7 @@ def fit_logistic_regression(
         n_examples = float(df.agg(total).collect()[0][0] or 0.0)
     if n_examples <= 0:
         raise ValueError("no training examples")
+    df = df.repartition(training_partitions(df.sparkSession, n_examples))
     lr = LogisticRegression(
         featuresCol=features_col,
         labelCol=label_col,

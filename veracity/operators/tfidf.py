@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from veracity.functions.text import clean_text, ngrams, tfidf_tokens
 from veracity.operators.ranking import with_global_offsets
+from veracity.session import cut_lineage
 
 DEFAULT_MAX_FEATURES = 100_000
 DEFAULT_MIN_DF = 2
@@ -72,6 +73,8 @@ def vocabulary_top_k(stats: DataFrame, max_features: int | None = DEFAULT_MAX_FE
     """
     if max_features is None:
         return number_terms(stats, bounded=False)
+    # Two passes follow (the cut, then the ordering); both read the checkpoint.
+    stats = cut_lineage(stats)
     by_cf = stats.groupBy("cf").agg(F.count(F.lit(1)).alias("_terms"))
     above = Window.orderBy(F.desc("cf")).rowsBetween(Window.unboundedPreceding, 0)
     # by_cf has one row per distinct cf value.
