@@ -59,9 +59,17 @@ def embedding_margins(docs: DataFrame, doc_cols: Sequence[str], model: mt.Linear
 
 
 def distinct_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per request id; retries and repeated rows carry the same payload."""
-    requests = read_table(spark, tables_dir, "predict_requests").select("request_id", "client_id", "model", "text")
-    return requests.dropDuplicates(["request_id"])
+    """One row per request id: the payload of its earliest received row.
+
+    Retries and repeated rows of a request normally carry the same payload;
+    where two rows of one id disagree, the first to arrive wins, as it does
+    in the stream. ``min_by`` is a partial aggregate, so each task reduces
+    its rows before the shuffle on request_id.
+    """
+    requests = read_table(spark, tables_dir, "predict_requests")
+    payload = F.struct("client_id", "model", "text")
+    first = requests.groupBy("request_id").agg(F.min_by(payload, "received_at").alias("_first"))
+    return first.select("request_id", "_first.client_id", "_first.model", "_first.text")
 
 
 def normalized_model(c: str = "model") -> F.Column:
