@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veracity.operators import embeddings as emb
-from veracity.operators import metrics as mx
 from veracity.operators.linear import fit_logistic_regression
 from veracity.plans.corpus_jobs import prepare_news_corpus_tables
 from veracity.plans.news import DOC_KEYS, distinct_articles, news_corpus
 from veracity.plans.scoring import GLOVE_MODEL, VECTOR_DIM, VECTOR_SET, word_vectors
-from veracity.plans.tfidf_jobs import DEFAULT_C, split_documents
+from veracity.plans.tfidf_jobs import DEFAULT_C, held_out_counts, split_documents, split_quality
 from veracity.session import run_dir
 from veracity.sources import model_tables as mt
-from veracity.sources import sinks
 
 KEYS = list(DOC_KEYS)
 
@@ -72,7 +70,8 @@ def embedding_classifier_run(spark: SparkSession, tables_dir: str, C: float = DE
     parts = split_documents(prepared.corpus)
     keys = ["split", *KEYS]
     train = _features(parts.train, vectors, keys).select("features", "label", F.col("copies").cast("double").alias("w"))
-    model = fit_logistic_regression(train, weight_col="w", C=C)
+    n_train = prepared.sizes.where(F.col("split") == "train").agg(F.sum("rows")).collect()[0][0]
+    model = fit_logistic_regression(train, weight_col="w", C=C, n_examples=float(n_train or 0))
     coef = [(i, float(c)) for i, c in enumerate(model.coefficients.toArray().tolist())] + [(-1, float(model.intercept))]
     tables = mt.LinearModelTables(
         GLOVE_MODEL, mt.MEAN_EMBEDDING, vectors.dim, spark.createDataFrame(coef, "feature_index int, coef double"),
@@ -81,10 +80,7 @@ def embedding_classifier_run(spark: SparkSession, tables_dir: str, C: float = DE
     mt.save_model(spark, tables, f"{out_dir}/model")
     held = _features(parts.held_out, vectors, keys)
     scored = model.transform(held).select("split", "label", F.col("prediction").cast("int").alias("prediction"), "copies")
-    counts = mx.confusion_counts(scored, ["split"], weight_col="copies")
-    sinks.write_metrics_documents(mx.metrics_document(counts, ["split"]), f"{out_dir}/metrics", "split")
-    report = mx.classification_report(counts, ["split"], with_accuracy=True)
-    return report.select("split", "class", "class_name", "precision", "recall", "f1", "support", "accuracy")
+    return split_quality(held_out_counts(scored), f"{out_dir}/metrics")
 
 
 def embedding_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

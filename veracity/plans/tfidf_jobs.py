@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from veracity.operators.ranking import collapse_copies
 from veracity.plans.corpus_jobs import prepare_news_corpus_tables
 from veracity.plans.news import DOC_KEYS, distinct_articles, news_corpus
 from veracity.plans.scoring import TFIDF_MODEL, published_model
-from veracity.session import run_dir
+from veracity.session import cut_lineage, run_dir
 from veracity.sources import model_tables as mt
 from veracity.sources import sinks
 
@@ -49,6 +50,22 @@ def vocabulary_top_k(spark: SparkSession, tables_dir: str, max_features: int = t
     return tfidf.vocabulary_top_k(stats, max_features).select("term", "term_id", "df", "cf")
 
 
+def count_vectorizer(spark: SparkSession, terms: list[str], input_col: str, output_col: str) -> CountVectorizerModel:
+    """A ``CountVectorizerModel`` over ``terms`` (feature i is terms[i]).
+
+    ``CountVectorizerModel.from_vocabulary`` sends the terms to the JVM one
+    gateway call each, which takes seconds for a 100,000-term vocabulary.
+    Terms never hold a line feed, so they go over as one joined string and
+    are split into the Java array on the JVM side.
+    """
+    if any("\n" in t for t in terms):
+        return CountVectorizerModel.from_vocabulary(terms, inputCol=input_col, outputCol=output_col)
+    jvm = spark.sparkContext._jvm
+    java_terms = jvm.java.util.regex.Pattern.compile("\n").split("\n".join(terms))
+    model = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(java_terms))
+    return model.setInputCol(input_col).setOutputCol(output_col)
+
+
 @dataclass
 class FittedVocabulary:
     """A vocabulary with idf, fitted on a set of documents of known size."""
@@ -57,13 +74,17 @@ class FittedVocabulary:
     n_docs: int
     terms: list[str]
     idf: list[float]
+    _stages: dict = field(default_factory=dict, repr=False)
 
     def featurizer(self, terms_col: str = "terms", out_col: str = "features"):
         """JVM transformers turning a terms array into an L2-normalised sparse TF-IDF vector."""
-        counts = CountVectorizerModel.from_vocabulary(self.terms, inputCol=terms_col, outputCol="_tf")
-        scaled = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="_tf", outputCol="_tfidf")
-        normed = Normalizer(p=2.0, inputCol="_tfidf", outputCol=out_col)
-        return counts, scaled, normed
+        key = (terms_col, out_col)
+        if key not in self._stages:
+            counts = count_vectorizer(self.table.sparkSession, self.terms, terms_col, "_tf")
+            scaled = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="_tf", outputCol="_tfidf")
+            normed = Normalizer(p=2.0, inputCol="_tfidf", outputCol=out_col)
+            self._stages[key] = (counts, scaled, normed)
+        return self._stages[key]
 
     def transform(self, df: DataFrame, terms_col: str = "terms", out_col: str = "features") -> DataFrame:
         counts, scaled, normed = self.featurizer(terms_col, out_col)
@@ -135,14 +156,16 @@ def split_documents(prepared: DataFrame) -> SplitDocuments:
     return SplitDocuments(docs.where(F.col("split") == "train"), docs.where(F.col("split").isin("val", "test")))
 
 
-def _evaluate(scored: DataFrame) -> DataFrame:
-    counts = mx.confusion_counts(scored, ["split"], weight_col="copies")
-    return mx.classification_report(counts, ["split"], with_accuracy=True)
+def held_out_counts(scored: DataFrame) -> DataFrame:
+    """Confusion counts per split, materialised: the report and the metrics documents both read them."""
+    return cut_lineage(mx.confusion_counts(scored, ["split"], weight_col="copies"))
 
 
-def _save_metrics(scored: DataFrame, path: str) -> None:
-    counts = mx.confusion_counts(scored, ["split"], weight_col="copies")
-    sinks.write_metrics_documents(mx.metrics_document(counts, ["split"]), path, "split")
+def split_quality(counts: DataFrame, metrics_path: str) -> DataFrame:
+    """Write one metrics document per split and return the per-class report with accuracy."""
+    sinks.write_metrics_documents(mx.metrics_document(counts, ["split"]), metrics_path, "split")
+    report = mx.classification_report(counts, ["split"], with_accuracy=True)
+    return report.select("split", "class", "class_name", "precision", "recall", "f1", "support", "accuracy")
 
 
 def tfidf_classifier_run(spark: SparkSession, tables_dir: str, C: float = DEFAULT_C, out_dir: str | None = None) -> DataFrame:
@@ -154,16 +177,17 @@ def tfidf_classifier_run(spark: SparkSession, tables_dir: str, C: float = DEFAUL
     out_dir = out_dir or run_dir(spark, "tfidf_classifier")
     prepared = prepare_news_corpus_tables(spark, tables_dir, f"{out_dir}/corpus")
     parts = split_documents(prepared.corpus)
-    train_docs = tfidf.with_terms(parts.train)
+    # The train terms feed both the vocabulary and the fit, so they are tokenised once.
+    train_docs = tfidf.with_terms(parts.train).persist(StorageLevel.MEMORY_AND_DISK)
     vocab = fit_vocabulary(train_docs, KEYS, "copies")
     train = vocab.transform(train_docs).select("features", "label", F.col("copies").cast("double").alias("w"))
     model = fit_logistic_regression(train, weight_col="w", C=C, n_examples=float(vocab.n_docs))
+    train_docs.unpersist()
     tables = mt.LinearModelTables(TFIDF_MODEL, mt.TFIDF, len(vocab.terms), _coefficient_rows(spark, model).withColumnRenamed("term_id", "feature_index"), vocab.table)
     mt.save_model(spark, tables, f"{out_dir}/model")
     held = vocab.transform(tfidf.with_terms(parts.held_out))
     scored = model.transform(held).select("split", "label", F.col("prediction").cast("int").alias("prediction"), "copies")
-    _save_metrics(scored, f"{out_dir}/metrics")
-    return _evaluate(scored).select("split", "class", "class_name", "precision", "recall", "f1", "support", "accuracy")
+    return split_quality(held_out_counts(scored), f"{out_dir}/metrics")
 
 
 def tfidf_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
