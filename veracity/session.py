@@ -16,8 +16,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Streaming state (request ids seen, open windows) lives in RocksDB on local disk and is
+# snapshotted to the checkpoint folder, so it can outgrow executor memory.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "veracity") -> SparkSession:
-    """A session with AQE, UTC time and Arrow transfer, as the jobs expect."""
+    """A session with AQE, UTC time, Arrow transfer and a disk-backed streaming state store."""
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -27,6 +32,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
