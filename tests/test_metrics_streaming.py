@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import math
 import tempfile
 
@@ -118,3 +120,6 @@ def test_volume_counts_close_each_hour_once(spark, tiny_dir):
     totals = {(r[0], r[1]): r[2] for r in rs.read_volume_counts(spark, out).collect()}
     for r in closed.collect():
         assert totals[(r["window_start"], r["model"])] == r["requests"]
+    latest = spark.read.parquet(f"{out}/parts").agg(F.max("last_arrival")).collect()[0][0]
+    due = {k for k in totals if k[0] + datetime.timedelta(hours=3) <= latest}
+    assert {(r["window_start"], r["model"]) for r in closed.collect()} == due
