@@ -40,13 +40,15 @@ def fingerprint(text: Column) -> Column:
     """The number of pieces of ``text``, then the summed words; all zero for null and blank texts."""
     pieces = F.filter(F.split(F.coalesce(text, F.lit("")), PIECE_END), lambda piece: piece != "")
     hashes = F.transform(pieces, lambda piece: F.xxhash64(piece))
-    return _summed(hashes)
+    # The one-element array binds the hashes to a name, so that a text is split and hashed once.
+    return F.flatten(F.transform(F.array(hashes), _summed))
 
 
 def _summed(hashes: Column) -> Column:
     def word(number: Column) -> Column:
         lanes = lambda h: F.call_function("shiftright", h, number).bitwiseAND(F.lit(_LOWEST_BITS))
-        return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: (total + lanes(h)).bitwiseAND(F.lit(_WORD)))
+        total = F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total + lanes(h))
+        return total.bitwiseAND(F.lit(_WORD))
 
     return F.concat(F.array(F.size(hashes).cast("long")), F.transform(F.sequence(F.lit(0), F.lit(WORDS - 1)), word))
 

@@ -41,11 +41,20 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     "national_phone": r"(?<![0-9A-Za-z+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z-])",
     "ssn": r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
-    "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "name": rf"\b(?:(?:{TITLES})\.? |(?:{GIVEN_NAMES}) )[A-Z][a-z]++(?: [A-Z][a-z]++)?",
+    "iban": r"(?=[A-Z]{2}[0-9])\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "name": rf"(?=[A-Z])\b(?:(?:{TITLES})\.? |(?:{GIVEN_NAMES}) )[A-Z][a-z]++(?: [A-Z][a-z]++)?",
 }
 # A text without this substring or pattern cannot match, which is cheaper to see.
-NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "phone": "+", "national_phone": "[0-9]{3}[ .-][0-9]{4}", "ssn": "[0-9]-[0-9]{2}-[0-9]"}
+NEEDS = {
+    "email": "@",
+    "ip": r"[0-9]\.[0-9]",
+    "card": "[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9]",
+    "phone": "+",
+    "national_phone": "[0-9]{3}[ .-][0-9]{4}",
+    "ssn": "[0-9]-[0-9]{2}-[0-9]",
+    "iban": "[A-Z]{2}[0-9]{2}",
+    "name": r"[A-Z][a-z]+\.? [A-Z][a-z]",
+}
 
 IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})){3}$"
 SSN_PARTS = r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}$"
@@ -82,8 +91,8 @@ def proposed(text: Column, kind: str) -> Column:
     Splitting a text at a pattern gives what stands between the matches. The
     running length of both gives each match's offset in code points.
     """
-    pattern, need = F.lit(PATTERNS[kind]), NEEDS.get(kind)
-    possible = F.lit(True) if need is None else text.contains(need) if len(need) == 1 else text.rlike(need)
+    pattern, need = F.lit(PATTERNS[kind]), NEEDS[kind]
+    possible = text.contains(need) if len(need) == 1 else text.rlike(need)
     found = F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("values"), F.split(text, PATTERNS[kind], -1).alias("gaps"))
 
     def placed(parts: Column) -> Column:
