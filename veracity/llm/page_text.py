@@ -227,7 +227,8 @@ def visible_text(html: str | None) -> str:
     """The text that a browser would show for ``html``, with its layout; empty for null."""
     builder = TreeBuilder()
     builder.feed(html or "")
-    builder.close()
+    if not builder.rawdata.startswith("<!--"):  # a comment without an end hides the rest of the page
+        builder.close()
     return "\n".join(_rendered(builder.root))
 
 
