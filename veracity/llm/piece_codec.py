@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from veracity.llm.word_ids import WordIds, id_bytes
 
 BLANK = "▁"
+WORDS_PER_CALL = 1000
+# Characters of text whose ids are handed on at once.
+SLICE_CHARS = 2_000_000
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
@@ -86,7 +89,7 @@ class PieceModel:
 
     def tokenizer(self):
         """The same model in the tokenizers library."""
-        from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+        from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
         if self.kind == BPE:
             ids = {piece: i for i, (piece, _, _) in enumerate(self.pieces)}
@@ -103,6 +106,8 @@ class PieceModel:
         steps += [normalizers.Prepend(BLANK)] if self.opening_blank else []
         made = Tokenizer(model)
         made.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", BLANK)])
+        if self.words_stand_alone():
+            made.pre_tokenizer = pre_tokenizers.Split(Regex(f"{BLANK}+[^{BLANK}]*"), "isolated")
         ends = [decoders.Strip(" ", 1, 0)] if self.opening_blank else []
         made.decoder = decoders.Sequence([decoders.Replace(BLANK, " "), decoders.ByteFallback(), decoders.Fuse(), *ends])
         return made
@@ -117,7 +122,8 @@ class PieceCodec:
         model = PieceModel(content)
         self._tokenizer, self._by_word = model.tokenizer(), model.words_stand_alone()
         self._own = SentencePieceProcessor(model_proto=content)
-        self._words = WordIds(self._checked)
+        self._words = WordIds(self._checked_words)
+        self._opens_word = np.array([piece.startswith(BLANK) for piece, _, _ in model.pieces])
         self._differing: set[str] = set()
         self._strings = [self._piece_bytes(piece, kind) for piece, _, kind in model.pieces]
         self._opening_blank = model.opening_blank
@@ -136,6 +142,20 @@ class PieceCodec:
         self._differing.update(text for text, a, b in zip(texts, ours, theirs) if a != b)
         return theirs
 
+    def _checked_words(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word, from few calls: only a word's first piece begins with the blank marker."""
+        out = []
+        for at in range(0, len(words), WORDS_PER_CALL):
+            call = words[at : at + WORDS_PER_CALL]
+            text = " ".join(call)
+            ids = np.array(self._checked([text])[0])
+            if text in self._differing:
+                self._differing.discard(text)
+                out += self._checked(call)
+            else:
+                out += np.split(ids, np.flatnonzero(self._opens_word[ids])[1:])
+        return out
+
     def encode(self, text: str) -> tuple[bytes, bool]:
         """The ids of ``text`` as 32-bit integers, and whether both libraries agree on them."""
         if not text:
@@ -168,13 +188,20 @@ def encoded_pieces(text: Column, model: bytes) -> Column:
     """
 
     @F.pandas_udf("ids array<int>, parity boolean, restored boolean")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        codec, rows = piece_codec(model), []
-        for text in texts:
-            packed, agreed = codec.encode(text or "")
-            ids = np.frombuffer(packed, "<i4")
-            rows.append((ids, agreed, codec.decode(ids) == (text or "")))
-        return pd.DataFrame(rows, columns=["ids", "parity", "restored"])
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = piece_codec(model)
+        for texts in batches:
+            rows, chars = [], 0
+            for text in texts:
+                packed, agreed = codec.encode(text or "")
+                ids = np.frombuffer(packed, "<i4")
+                rows.append((ids, agreed, codec.decode(ids) == (text or "")))
+                chars += len(text or "")
+                if chars >= SLICE_CHARS:
+                    yield pd.DataFrame(rows, columns=["ids", "parity", "restored"])
+                    rows, chars = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=["ids", "parity", "restored"])
 
     return encode(text)
 

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 
 # Words kept by a worker; it starts anew when they are exceeded.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 500_000
 ID_BYTES = 4
 
 
