@@ -22,7 +22,9 @@ LABEL_WORDS = {
 CLASS_NAMES = {0: "FAKE", 1: "REAL"}
 
 # A plain decimal number such as 0, 1.0 or .5, optionally signed.
-DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# Decimal numbers exactly equal to 0 and to 1, as text: no rounding, no surrounding characters.
+ZERO_PATTERN = r"\A[+-]?(0+([.]0*)?|[.]0+)\z"
+ONE_PATTERN = r"\A[+]?0*1([.]0*)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -49,8 +51,7 @@ def mapped_label(c: Column | str, words: Mapping[str, int] = LABEL_WORDS) -> Col
     otherwise a decimal number exactly equal to 0 or 1 gives that class.
     """
     raw = null_markers_to_null(c)
-    number = F.when(raw.rlike(DECIMAL_PATTERN), raw.try_cast("double"))
-    by_number = F.when(number == 0.0, F.lit(0)).when(number == 1.0, F.lit(1))
+    by_number = F.when(raw.rlike(ZERO_PATTERN), F.lit(0)).when(raw.rlike(ONE_PATTERN), F.lit(1))
     return F.coalesce(F.try_element_at(_word_map(words), raw), by_number).cast("int")
 
 

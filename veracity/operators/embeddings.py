@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from veracity.functions.text import clean_text, whitespace_tokens
 
-# Vector tables up to this many rows are broadcast to the lookup.
-VECTOR_BROADCAST_ROWS = 1_000_000
-
 
 def with_word_tokens(df: DataFrame, text_col: str = "text", tokens_col: str = "tokens") -> DataFrame:
     """Add the whitespace tokens of the cleaned text."""
@@ -29,19 +26,9 @@ def word_counts(docs: DataFrame, doc_cols: Sequence[str], tokens_col: str = "tok
     return exploded.groupBy(*doc_cols, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _vector_side(vectors: DataFrame, rows: int | None, broadcast_rows: int) -> DataFrame:
-    rows = rows if rows is not None else vectors.count()
-    return F.broadcast(vectors) if rows <= broadcast_rows else vectors
-
-
-def word_vector_lookup(
-    counts: DataFrame,
-    vectors: DataFrame,
-    vector_rows: int | None = None,
-    broadcast_rows: int = VECTOR_BROADCAST_ROWS,
-) -> DataFrame:
+def word_vector_lookup(counts: DataFrame, vectors: DataFrame) -> DataFrame:
     """Word counts joined to their vectors; unknown words are dropped."""
-    return counts.join(_vector_side(vectors, vector_rows, broadcast_rows), "word", "inner")
+    return counts.join(vectors, "word", "inner")
 
 
 def mean_embedding(
@@ -78,17 +65,14 @@ def embedding_margins(
     word_scores: DataFrame,
     doc_cols: Sequence[str],
     intercept: float,
-    vector_rows: int | None = None,
-    broadcast_rows: int = VECTOR_BROADCAST_ROWS,
 ) -> DataFrame:
     """Margin of a linear model on mean embeddings: mean of known words' margins plus intercept.
 
     The mean of vectors dotted with the weights equals the mean of each
     word's dot product, so documents carry one number per word, not a vector.
     """
-    side = _vector_side(word_scores, vector_rows, broadcast_rows)
     per_doc = (
-        counts.join(side, "word", "inner")
+        counts.join(word_scores, "word", "inner")
         .groupBy(*doc_cols)
         .agg((F.sum(F.col("word_margin") * F.col("n")) / F.sum("n")).alias("_mean_margin"))
     )
@@ -97,14 +81,14 @@ def embedding_margins(
     ).drop("_mean_margin")
 
 
-def coverage_by_group(counts: DataFrame, vectors: DataFrame, docs: DataFrame, doc_cols: Sequence[str], group_col: str, weight_col: str | None = None, vector_rows: int | None = None) -> DataFrame:
+def coverage_by_group(counts: DataFrame, vectors: DataFrame, docs: DataFrame, doc_cols: Sequence[str], group_col: str, weight_col: str | None = None) -> DataFrame:
     """Tokens, unknown tokens, their share and documents without a known token, per group.
 
     ``counts`` holds (doc, word, n); ``docs`` one row per document with its
     group and, optionally, a weight (rows it stands for).
     """
     weight = F.col(weight_col) if weight_col else F.lit(1).cast("long")
-    known_words = _vector_side(vectors.select("word", F.lit(True).alias("_known")), vector_rows, VECTOR_BROADCAST_ROWS)
+    known_words = vectors.select("word", F.lit(True).alias("_known"))
     per_doc = (
         counts.join(known_words, "word", "left")
         .groupBy(*doc_cols)

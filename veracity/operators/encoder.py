@@ -8,6 +8,7 @@ Padding and masks are native array expressions.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,22 +22,20 @@ from veracity.session import ship_library
 
 PAD_ID, UNK_ID, CLS_ID, SEP_ID, MASK_ID = 0, 100, 101, 102, 103
 DEFAULT_MAX_LENGTH = 64
-# A vocabulary is a model asset; one above this size is refused rather than broadcast.
-MAX_VOCAB_ROWS = 1_000_000
+# Characters of a C category, other than those that count as white space.
+OTHER_CHARACTERS = r"[^\P{C}\t\n\r]"
 
-_TOKENIZERS: dict[int, object] = {}
-_MODELS: dict[int, object] = {}
+# What each Python worker has built, by the job's own key.
+_TOKENIZERS: dict[str, object] = {}
+_MODELS: dict[str, object] = {}
 
 
-def load_vocabulary(vocab: DataFrame, max_rows: int = MAX_VOCAB_ROWS) -> dict[str, int]:
-    """``token -> token_id`` of a vocabulary table ``(token_id, token)``, size-checked."""
-    n = vocab.count()
-    if n > max_rows:
-        raise ValueError(f"vocabulary has {n} tokens, more than {max_rows}")
+def load_vocabulary(vocab: DataFrame) -> dict[str, int]:
+    """``token -> token_id`` of a vocabulary table ``(token_id, token)``."""
     return {r["token"]: int(r["token_id"]) for r in vocab.select("token", "token_id").collect()}
 
 
-def _tokenizer(key: int, vocab: dict[str, int], max_length: int):
+def _tokenizer(key: str, vocab: dict[str, int], max_length: int):
     tok = _TOKENIZERS.get(key)
     if tok is None:
         from tokenizers import BertWordPieceTokenizer
@@ -46,6 +45,8 @@ def _tokenizer(key: int, vocab: dict[str, int], max_length: int):
             unk_token="[UNK]", sep_token="[SEP]", cls_token="[CLS]", pad_token="[PAD]", mask_token="[MASK]",
         )
         tok.enable_truncation(max_length=max_length)
+        # A marker's name in a text, such as [SEP], is ordinary text.
+        tok._tokenizer.encode_special_tokens = True
         _TOKENIZERS[key] = tok
     return tok
 
@@ -60,13 +61,16 @@ def wordpiece_ids(spark: SparkSession, df: DataFrame, text_col: str, vocab: Data
     """
     ship_library(spark)
     shared = spark.sparkContext.broadcast(load_vocabulary(vocab))
-    key = id(shared)
+    key = uuid.uuid4().hex
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        import regex
+
+        other = regex.compile(OTHER_CHARACTERS)
         tok = _tokenizer(key, shared.value, max_length)
         for texts in batches:
-            encoded = tok.encode_batch(texts.fillna("").str.strip().tolist())
+            encoded = tok.encode_batch([other.sub("", text).strip() for text in texts.fillna("")])
             yield pd.Series([np.asarray(e.ids, dtype=np.int32) for e in encoded])
 
     with_ids = df.withColumn("input_ids", encode(F.col(text_col)))
@@ -110,7 +114,7 @@ def batch_inference(
     array of shape (rows, ``out_dim``). Each call pads to its own longest row.
     """
     ship_library(df.sparkSession)
-    factory_key = id(model_factory)
+    factory_key = uuid.uuid4().hex
     schema = T.StructType([*df.schema.fields, T.StructField(out_col, T.ArrayType(T.DoubleType()))])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -28,19 +28,15 @@ def sparse_margins(
     weights: DataFrame,
     doc_cols: Sequence[str],
     intercept: float,
-    weight_rows: int | None = None,
-    broadcast_limit: int = 2_000_000,
 ) -> DataFrame:
     """Margins of a TF-IDF linear model for every row of ``docs``.
 
     ``counts`` holds (doc, term, tf); ``weights`` holds (term, idf, coef).
     A document without known terms has the zero vector and gets the intercept.
     """
-    rows = weight_rows if weight_rows is not None else weights.count()
-    side = F.broadcast(weights) if rows <= broadcast_limit else weights
     w = F.col("tf") * F.col("idf")
     per_doc = (
-        counts.join(side, "term", "inner")
+        counts.join(weights, "term", "inner")
         .groupBy(*doc_cols)
         .agg(F.sum(w * F.col("coef")).alias("_dot"), F.sqrt(F.sum(w * w)).alias("_norm"))
     )
@@ -59,13 +55,12 @@ def with_predictions(df: DataFrame, margin_col: str = "margin") -> DataFrame:
 
 # Examples per training partition. Every L-BFGS iteration runs one task per
 # partition, so small inputs train on few partitions and large ones on many.
-EXAMPLES_PER_PARTITION = 50_000
+EXAMPLES_PER_PARTITION = 10_000
 
 
-def training_partitions(spark, n_examples: float, per_partition: int = EXAMPLES_PER_PARTITION) -> int:
-    """Partitions for an iterative fit: about ``per_partition`` examples each, at most 4 per core."""
-    cap = max(1, 4 * spark.sparkContext.defaultParallelism)
-    return int(min(max(1, math.ceil(n_examples / per_partition)), cap))
+def training_partitions(n_examples: float, per_partition: int = EXAMPLES_PER_PARTITION) -> int:
+    """Partitions for an iterative fit: about ``per_partition`` examples each."""
+    return max(1, math.ceil(n_examples / per_partition))
 
 
 def fit_logistic_regression(
@@ -74,7 +69,7 @@ def fit_logistic_regression(
     label_col: str = "label",
     weight_col: str | None = None,
     C: float = 4.0,
-    max_iter: int = 200,
+    max_iter: int = 5000,
     tol: float = 1e-6,
     n_examples: float | None = None,
 ) -> LogisticRegressionModel:
@@ -92,7 +87,7 @@ def fit_logistic_regression(
         n_examples = float(df.agg(total).collect()[0][0] or 0.0)
     if n_examples <= 0:
         raise ValueError("no training examples")
-    df = df.repartition(training_partitions(df.sparkSession, n_examples))
+    df = df.repartition(training_partitions(n_examples))
     lr = LogisticRegression(
         featuresCol=features_col,
         labelCol=label_col,

@@ -114,16 +114,9 @@ def idf_weights(vocab: DataFrame, n_docs: int) -> DataFrame:
     return vocab.withColumn("idf", F.log((F.lit(1.0) + F.lit(float(n_docs))) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0))
 
 
-def vocabulary_lookup(counts: DataFrame, vocab: DataFrame, doc_cols: Sequence[str], vocab_rows: int | None = None, broadcast_limit: int = 2_000_000) -> DataFrame:
-    """Term counts mapped to ``term_id``; terms outside the vocabulary are dropped.
-
-    The vocabulary is broadcast when its row count (given or counted) is at
-    most ``broadcast_limit``; a larger one is joined by a shuffle on term.
-    """
-    rows = vocab_rows if vocab_rows is not None else vocab.count()
-    side = vocab.select("term", *[c for c in vocab.columns if c != "term"])
-    side = F.broadcast(side) if rows <= broadcast_limit else side
-    return counts.join(side, "term", "inner")
+def vocabulary_lookup(counts: DataFrame, vocab: DataFrame, doc_cols: Sequence[str]) -> DataFrame:
+    """Term counts mapped to ``term_id``; terms outside the vocabulary are dropped."""
+    return counts.join(vocab.select("term", *[c for c in vocab.columns if c != "term"]), "term", "inner")
 
 
 def tfidf_vectors(known: DataFrame, doc_cols: Sequence[str]) -> DataFrame:

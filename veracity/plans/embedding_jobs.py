@@ -19,8 +19,19 @@ KEYS = list(DOC_KEYS)
 
 
 def word_vector_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The usable word vectors (dimension 100) as doubles."""
-    return word_vectors(spark, tables_dir).vectors
+    """The usable word vectors (dimension 100) as doubles.
+
+    Writes the rows set aside and a report of the dimension and the counts to
+    ``rejected`` and ``report`` in the job's folder.
+    """
+    return word_vector_scan_run(spark, tables_dir, run_dir(spark, "word_vector_scan"))
+
+
+def word_vector_scan_run(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    found = word_vectors(spark, tables_dir)
+    found.rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    found.report().write.mode("overwrite").json(f"{out_dir}/report")
+    return found.vectors
 
 
 def word_vector_report(spark: SparkSession, tables_dir: str) -> DataFrame:

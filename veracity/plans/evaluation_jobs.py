@@ -7,7 +7,7 @@ from those counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veracity.functions.labels import decode_label, null_markers_to_null
@@ -26,7 +26,7 @@ from veracity.plans.scoring import (
     tfidf_margins,
     word_vectors,
 )
-from veracity.session import run_dir
+from veracity.session import cut_lineage, run_dir
 from veracity.sources import model_tables as mt
 from veracity.sources import sinks
 from veracity.sources.tables import read_table, table_exists
@@ -136,8 +136,9 @@ def model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     filled = grid.join(pairs, ["tfidf_prediction", "glove_prediction"], "left").withColumn(
         "articles", F.coalesce(F.col("articles"), F.lit(0)).cast("long")
     )
-    total = filled.agg(F.sum("articles")).collect()[0][0] or 0
-    return filled.withColumn("share", F.coalesce(F.try_divide(F.col("articles").cast("double"), F.lit(float(total))), F.lit(0.0)))
+    # Four rows, so one window over all of them is small.
+    total = F.sum("articles").over(Window.partitionBy()).cast("double")
+    return filled.withColumn("share", F.coalesce(F.try_divide(F.col("articles").cast("double"), total), F.lit(0.0)))
 
 
 def _model_predictions(spark: SparkSession, tables_dir: str, docs: DataFrame, keys: list[str]) -> list[DataFrame]:
@@ -156,7 +157,7 @@ def _model_predictions(spark: SparkSession, tables_dir: str, docs: DataFrame, ke
 def compare_models_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the whole corpus with every available model; per model and class: report and accuracy.
 
-    Models without tables are skipped. Writes one summary JSON document per model.
+    Models without tables are skipped. Writes one summary JSON keyed by model.
     """
     out_dir = out_dir or run_dir(spark, "compare_models")
     docs = distinct_articles(news_corpus(spark, tables_dir))
@@ -169,8 +170,8 @@ def compare_models_run(spark: SparkSession, tables_dir: str, out_dir: str | None
     union = preds[0]
     for p in preds[1:]:
         union = union.unionByName(p)
-    counts = mx.confusion_counts(union, ["model"], weight_col="copies").persist()
-    sinks.write_metrics_documents(mx.metrics_document(counts, ["model"]), f"{out_dir}/summary", "model")
+    counts = cut_lineage(mx.confusion_counts(union, ["model"], weight_col="copies"))
+    sinks.write_metrics_summary(mx.metrics_document(counts, ["model"]), f"{out_dir}/summary", "model")
     report = mx.classification_report(counts, ["model"], with_accuracy=True)
     return report.select("model", "class", "precision", "recall", "f1", "support", "accuracy")
 

@@ -43,7 +43,7 @@ def tfidf_margins(docs: DataFrame, doc_cols: Sequence[str], model: mt.LinearMode
     with_terms = tfidf.with_terms(docs.select(*doc_cols, text_col), text_col, clean=clean)
     counts = tfidf.term_counts(with_terms, doc_cols)
     # The model table is capped by its vocabulary size, known from its metadata.
-    return sparse_margins(docs, counts, model.term_weights(), doc_cols, model.intercept(), weight_rows=model.n_features)
+    return sparse_margins(docs, counts, model.term_weights(), doc_cols, model.intercept())
 
 
 def embedding_margins(docs: DataFrame, doc_cols: Sequence[str], model: mt.LinearModelTables, vectors: WordVectors, text_col: str = "text") -> DataFrame:
@@ -83,7 +83,7 @@ def vocabulary_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = distinct_requests(spark, tables_dir).select("request_id", "text")
     counts = tfidf.term_counts(tfidf.with_terms(docs), ["request_id"])
     vocab = model.vocabulary.select("term", "term_id")
-    return tfidf.vocabulary_lookup(counts, vocab, ["request_id"], vocab_rows=model.n_features).select(
+    return tfidf.vocabulary_lookup(counts, vocab, ["request_id"]).select(
         "request_id", "term_id", F.col("tf").cast("long").alias("tf")
     )
 

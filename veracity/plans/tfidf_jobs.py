@@ -124,7 +124,7 @@ def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_docs = int(docs.agg(F.sum("copies")).collect()[0][0])
     counts = tfidf.term_counts(docs, KEYS, keep=["copies"])
     vocab = tfidf.idf_weights(tfidf.vocabulary_top_k(tfidf.document_frequency(counts, "copies"), tfidf.DEFAULT_MAX_FEATURES), n_docs)
-    known = tfidf.vocabulary_lookup(counts, vocab.select("term", "term_id", "idf"), KEYS, vocab_rows=tfidf.DEFAULT_MAX_FEATURES)
+    known = tfidf.vocabulary_lookup(counts, vocab.select("term", "term_id", "idf"), KEYS)
     return tfidf.tfidf_vectors(known, KEYS).select("article_id", "term_id", "weight")
 
 

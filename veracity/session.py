@@ -2,8 +2,8 @@
 
 Jobs that write tables or checkpoints put them under the folder named by the
 session's ``spark.checkpoint.dir``, which on a cluster is shared storage that
-survives the loss of any executor. A local session without that setting
-gets a fresh scratch folder of its own.
+survives the loss of any executor. Only a local session may leave that setting
+out; it then gets a fresh scratch folder of its own.
 """
 
 from __future__ import annotations
@@ -40,13 +40,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a new local scratch folder only where none is set."""
+    """The session's checkpoint folder; a new scratch folder where none is set and the master is local.
+
+    Raises ValueError for a cluster session without ``spark.checkpoint.dir``:
+    its executors would each write to a disk of their own.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if sc.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="veracity-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")

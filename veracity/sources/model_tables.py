@@ -132,7 +132,7 @@ def load_model(
             raise ValueError(f"{path}: model expects dimension {m['vector_dim']}, not {expect_dim}")
     coefficients = spark.read.parquet(f"{path}/coefficients")
     n_weights = coefficients.where(F.col("feature_index") >= 0).count()
-    if n_weights > int(m["n_features"]):
+    if n_weights != int(m["n_features"]):
         raise ValueError(f"{path}: {n_weights} weights for {m['n_features']} features")
     vocabulary = spark.read.parquet(f"{path}/vocabulary") if m["feature_kind"] == TFIDF else None
     return LinearModelTables(

@@ -37,4 +37,14 @@ def write_metrics_documents(docs: DataFrame, path: str, key_col: str, mode: str
 
 
 def read_metrics_documents(spark: SparkSession, path: str, key_col: str) -> DataFrame:
-    return spark.read.text(path).select(F.col(key_col).cast("string").alias(key_col), F.col("value").alias("metrics"))
+    """The documents with their keys as written; without a schema, a key like ``007`` would come back as a number."""
+    documents = spark.read.schema(f"value string, `{key_col}` string").text(path)
+    return documents.select(key_col, F.col("value").alias("metrics"))
+
+
+def write_metrics_summary(docs: DataFrame, path: str, key_col: str, mode: str = "overwrite") -> None:
+    """One JSON object that holds the document of every key, in order of the keys."""
+    name = F.to_json(F.array(F.col(key_col).cast("string")))
+    entry = F.concat(F.substring(name, F.lit(2), F.length(name) - 2), F.lit(":"), F.col("metrics"))
+    entries = F.array_join(F.sort_array(F.collect_list(entry)), ",")
+    docs.agg(F.concat(F.lit("{"), entries, F.lit("}")).alias("value")).write.mode(mode).text(path)
