@@ -105,3 +105,19 @@ def test_global_offsets_number_every_row(spark):
 def test_sample_none_keeps_all(skewed):
     assert sampling.sample_n(skewed, None).count() == 997
     assert sampling.sample_n(skewed.where(F.lit(False)), 10).count() == 0
+
+
+def test_cuts_between_copies_keep_exact_sizes(spark):
+    # One article holds four tenths of a class, so a split may end between its copies; one id has two texts.
+    rows = [(i, f"text {i}", i % 2) for i in range(300)] + [(1000, "hot", 1)] * 100 + [(1000, "hot, edited", 1)] * 7 + [(None, "no id", 0)] * 5
+    df = spark.createDataFrame(rows, "article_id long, text string, label int")
+    for seed in (1, 2):
+        split = sampling.stratified_split(df, "label", "article_id", seed=seed)
+        got = sorted(map(str, split.collect()))
+        counts = {(r[0], r[1]): r[2] for r in split.groupBy("label", "split").count().collect()}
+        for c, sizes in sampling.class_quotas({0: 155, 1: 257}).items():
+            assert tuple(counts.get((c, s), 0) for s in sampling.SPLITS) == sizes
+        assert sorted(map(str, df.collect())) == sorted(map(str, split.drop("split").collect()))
+        again = sampling.stratified_split(df.repartition(5), "label", "article_id", seed=seed)
+        assert sorted(map(str, again.collect())) == got
+    assert sampling.sample_n(df, 250, "article_id").count() == 250

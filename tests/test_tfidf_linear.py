@@ -43,6 +43,12 @@ def docs(spark):
     return tfidf.with_terms(df)
 
 
+@pytest.fixture(scope="module")
+def rows(docs):
+    """Every copy of every document as a row of its own."""
+    return docs.select("*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+
+
 def _brute_vocabulary(min_df, k):
     df, cf = Counter(), Counter()
     n = 0
@@ -59,8 +65,8 @@ def _brute_vocabulary(min_df, k):
 
 
 @pytest.mark.parametrize("k", [5, 12, 1000])
-def test_vocabulary_and_idf(docs, k):
-    vocab = fit_vocabulary(docs, ["doc"], "copies", min_df=2, max_features=k)
+def test_vocabulary_and_idf(rows, k):
+    vocab = fit_vocabulary(rows, min_df=2, max_features=k)
     n, terms, idf = _brute_vocabulary(2, k)
     assert vocab.n_docs == n
     assert vocab.terms == terms
@@ -82,8 +88,8 @@ def _brute_matrix(terms, idf):
     return rows
 
 
-def test_sparse_tfidf_vectors_match_dense(docs):
-    vocab = fit_vocabulary(docs, ["doc"], "copies", min_df=2, max_features=12)
+def test_sparse_tfidf_vectors_match_dense(docs, rows):
+    vocab = fit_vocabulary(rows, min_df=2, max_features=12)
     counts = tfidf.term_counts(docs, ["doc"])
     known = tfidf.vocabulary_lookup(counts, vocab.table.select("term", "term_id", "idf"), ["doc"])
     sparse = {}
@@ -114,21 +120,21 @@ def _newton_logreg(X, y, w, C, steps=100):
 
 
 @pytest.mark.parametrize("C", [0.5, 4.0])
-def test_logistic_regression_matches_newton(spark, docs, C):
-    vocab = fit_vocabulary(docs, ["doc"], "copies", min_df=2, max_features=12)
+def test_logistic_regression_matches_newton(spark, docs, rows, C):
+    vocab = fit_vocabulary(rows, min_df=2, max_features=12)
     train = vocab.transform(docs).select("features", "label", F.col("copies").cast("double").alias("w"))
     model = fit_logistic_regression(train, weight_col="w", C=C, max_iter=2000, tol=1e-12)
-    rows = _brute_matrix(vocab.terms, vocab.idf)
-    X = np.array([r[0] for r in rows])
-    y = np.array([r[1] for r in rows], dtype=float)
-    w = np.array([r[2] for r in rows], dtype=float)
+    matrix = _brute_matrix(vocab.terms, vocab.idf)
+    X = np.array([r[0] for r in matrix])
+    y = np.array([r[1] for r in matrix], dtype=float)
+    w = np.array([r[2] for r in matrix], dtype=float)
     beta = _newton_logreg(X, y, w, C)
     assert np.allclose(model.coefficients.toArray(), beta[:-1], atol=1e-4)
     assert math.isclose(model.intercept, beta[-1], abs_tol=1e-4)
 
 
-def test_sparse_margins_equal_model_margins(spark, docs):
-    vocab = fit_vocabulary(docs, ["doc"], "copies", min_df=2, max_features=12)
+def test_sparse_margins_equal_model_margins(spark, docs, rows):
+    vocab = fit_vocabulary(rows, min_df=2, max_features=12)
     train = vocab.transform(docs).select("doc", "features", "label", F.col("copies").cast("double").alias("w"))
     model = fit_logistic_regression(train, weight_col="w", C=4.0)
     coef = spark.createDataFrame(

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veracity.functions.labels import LABEL_WORDS, NULL_MARKERS, label_is_valid, normalize_label, null_markers_to_null
-from veracity.operators.ranking import number_rows_by_key
 
 TEXT_FIELDS = ("title", "text", "subject")
 
@@ -95,11 +94,6 @@ def drop_missing(df: DataFrame, cols: Sequence[str] = ("text", "label")) -> Data
     return df.na.drop(subset=list(cols))
 
 
-def assign_doc_ids(df: DataFrame, keys: Sequence[str], order: Sequence[str], id_col: str = "doc_id") -> DataFrame:
-    """Unique dense ``doc_id`` per row; rows sharing ``keys`` are copies and get consecutive ids."""
-    return number_rows_by_key(df, keys, order, id_col=id_col).drop("copy_no")
-
-
 def preview(df: DataFrame, order_col: str, n: int = 5) -> DataFrame:
     """The ``n`` rows with the smallest ``order_col``."""
     return df.orderBy(F.col(order_col).asc_nulls_last()).limit(n)

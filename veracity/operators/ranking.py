@@ -4,8 +4,8 @@ Spark rows have no order, and a window without ``partitionBy`` moves a whole
 table into one task. These helpers number rows exactly while keeping every
 task bounded:
 
-* copies of one key are first collapsed map-side, and a key with very many
-  copies is expanded again in chunks spread over many tasks;
+* copies of one row are collapsed map-side, and very many copies are expanded
+  again in chunks spread over many tasks;
 * global offsets come from per-bucket counts (a table with one row per
   bucket) plus a window inside each bucket, with buckets cut at approximate
   quantiles so they hold similar numbers of rows.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 # Rows per window task that the bucket counts aim for.
 ROWS_PER_BUCKET = 1_000_000
-# Copies of one key expanded by a single task; larger groups are split.
+# Copies of one row that are expanded together.
 COPY_CHUNK = 100_000
 
 
@@ -31,12 +31,6 @@ def seeded_hash(seed: int, salt: str, *cols: Column | str) -> Column:
     return F.xxhash64(F.lit(int(seed)), F.lit(salt), *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
-def bucket_bits(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET, minimum: int = 4, maximum: int = 20) -> int:
-    """Bits of a hash prefix that give buckets of about ``rows_per_bucket`` rows."""
-    wanted = math.ceil(math.log2(max(rows, 1) / rows_per_bucket)) if rows > rows_per_bucket else 0
-    return int(min(max(wanted, minimum), maximum))
-
-
 def hash_bucket(h: Column | str, bits: int) -> Column:
     """The top ``bits`` bits of a signed 64-bit hash; monotone in the hash."""
     h = F.col(h) if isinstance(h, str) else h
@@ -53,28 +47,15 @@ def collapse_copies(df: DataFrame, keys: Sequence[str], copies_col: str = "copie
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(copies_col), *[F.first(c).alias(c) for c in others])
 
 
-def expand_copies(
-    groups: DataFrame,
-    copies_col: str = "copies",
-    copy_col: str = "copy_no",
-    keys: Sequence[str] = (),
-    chunk: int = COPY_CHUNK,
-) -> DataFrame:
-    """One row per copy, numbered 0 to copies - 1, from ``collapse_copies`` output.
+def expand_copies(groups: DataFrame, copies_col: str = "copies", copy_col: str = "copy_no", chunk: int = COPY_CHUNK) -> DataFrame:
+    """One row per copy, numbered 0 to copies - 1, from rows with a count.
 
-    Keys with more than ``chunk`` copies are cut into chunks that are spread
-    over tasks before they are expanded, so no task emits an unbounded group.
+    Copies are made in chunks that are spread over tasks, so no task emits an unbounded group.
     """
-    copies = F.col(copies_col)
-    small = groups.where(copies <= chunk).withColumn(copy_col, F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)))
-    chunked = groups.where(copies > chunk).withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((copies - 1) / chunk).cast("long")))
-    )
-    spread = chunked.repartition(*[F.col(k) for k in keys], F.col("_chunk")) if keys else chunked.repartition("_chunk")
-    first = F.col("_chunk") * chunk
-    last = F.least(copies, first + chunk) - 1
-    big = spread.withColumn(copy_col, F.explode(F.sequence(first, last))).drop("_chunk")
-    return small.unionByName(big)
+    copies, start = F.col(copies_col), F.col("_start")
+    chunks = groups.withColumn("_start", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1, F.lit(chunk).cast("long"))))
+    numbers = F.sequence(start, F.least(copies, start + chunk) - 1)
+    return chunks.repartition("_start").withColumn(copy_col, F.explode(numbers)).drop("_start")
 
 
 def _quantile_splits(df: DataFrame, column: str, buckets: int) -> list[float]:
@@ -120,24 +101,3 @@ def with_global_offsets(
         .withColumn(offset_col, (F.col("_bucket_offset") + F.coalesce(F.sum(weight).over(inside), F.lit(0))).cast("long"))
         .drop("_bucket", "_bucket_offset")
     )
-
-
-def number_rows_by_key(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    id_col: str = "doc_id",
-    copy_col: str = "copy_no",
-) -> DataFrame:
-    """Give every row a unique, dense ``id_col`` that depends only on the data.
-
-    Rows that share ``keys`` must be equal (copies). They are collapsed,
-    numbered in ``order`` (unique per key, first column numeric), and expanded
-    again with consecutive ids, so the ids do not depend on partitioning.
-    """
-    groups = collapse_copies(df, keys, "_copies")
-    key_weights = groups.select(*keys, "_copies")
-    offsets = with_global_offsets(key_weights, order, weight_col="_copies", offset_col="_first_id").drop("_copies")
-    numbered = groups.join(offsets, list(keys))
-    expanded = expand_copies(numbered, "_copies", copy_col, keys)
-    return expanded.withColumn(id_col, (F.col("_first_id") + F.col(copy_col)).cast("long")).drop("_first_id", "_copies")

@@ -1,8 +1,6 @@
 """TF-IDF: term counts, document frequencies, the capped vocabulary, idf and vectors.
 
-Documents are given as one row per distinct document with a ``copies``
-weight (how many corpus rows share it), so repeated rows count every time
-without being tokenised again. All tables are long: ``(doc, term, tf)``,
+All tables are long: ``(doc, term, tf)``,
 ``(term, df, cf)``, ``(term, term_id, df, idf)`` and ``(doc, term_id, weight)``.
 """
 
@@ -45,23 +43,21 @@ def term_counts(docs: DataFrame, doc_cols: Sequence[str], terms_col: str = "term
     return exploded.groupBy(*doc_cols, *keep, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def document_frequency(counts: DataFrame, weight_col: str | None = "copies", min_df: int | float = DEFAULT_MIN_DF, n_docs: int | None = None) -> DataFrame:
-    """``df`` (documents holding the term) and ``cf`` (occurrences) per term, ``df >= min_df``.
+def document_frequency(docs: DataFrame, by: Sequence[str] = (), terms_col: str = "terms", min_df: int | float = DEFAULT_MIN_DF, n_docs: int | None = None) -> DataFrame:
+    """``df`` (rows of ``docs`` holding the term) and ``cf`` (occurrences) per ``by`` and term, ``df >= min_df``.
 
-    Weights count a distinct document once per corpus row it stands for. An
-    integer ``min_df`` is a document count; a float is a share of ``n_docs``.
+    Each row's terms are sorted, so a term's first occurrence in the row is
+    known in place and one aggregation by term gives both counts. An integer
+    ``min_df`` is a document count; a float is a share of ``n_docs``.
     """
-    weight = F.col(weight_col) if weight_col else F.lit(1).cast("long")
-    stats = counts.groupBy("term").agg(
-        F.sum(weight).cast("long").alias("df"), F.sum(F.col("tf") * weight).cast("long").alias("cf")
+    if isinstance(min_df, float) and n_docs is None:
+        raise ValueError("a fractional min_df needs n_docs")
+    ordered = docs.select(*by, F.sort_array(terms_col).alias("_terms"))
+    marked = F.transform("_terms", lambda term, i: F.struct(term.alias("term"), (~term.eqNullSafe(F.get("_terms", i - 1))).alias("first")))
+    counted = ordered.select(*by, F.inline(marked)).groupBy(*by, "term").agg(
+        F.count_if("first").alias("df"), F.count(F.lit(1)).alias("cf")
     )
-    if isinstance(min_df, float):
-        if n_docs is None:
-            raise ValueError("a fractional min_df needs n_docs")
-        threshold = F.lit(min_df * n_docs)
-    else:
-        threshold = F.lit(int(min_df))
-    return stats.where(F.col("df") >= threshold)
+    return counted.where(F.col("df") >= F.lit(min_df * n_docs if isinstance(min_df, float) else min_df))
 
 
 def vocabulary_top_k(stats: DataFrame, max_features: int | None = DEFAULT_MAX_FEATURES) -> DataFrame:

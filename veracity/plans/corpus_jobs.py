@@ -6,23 +6,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from veracity.functions.labels import null_markers_to_null
+from veracity.functions.text import clean_text
 from veracity.operators import corpus as corp
 from veracity.operators import sampling
-from veracity.plans.news import news_corpus
+from veracity.plans.news import FAKE, REAL, news_corpus, news_with_reprints
 from veracity.session import run_dir
 from veracity.sources import sinks
+from veracity.sources.csv import csv_scan
 from veracity.sources.tables import read_table
 
 SEED = 42
 
 
-def numbered_news_corpus(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The news corpus with a unique ``doc_id`` per row; copies of an article get consecutive ids."""
-    return corp.assign_doc_ids(news_corpus(spark, tables_dir, keep=keep), ["label", "article_id"], ["article_id", "label"])
-
-
 @dataclass
 class PreparedCorpus:
     """A split corpus written as one table partitioned by split, read back from storage."""
@@ -32,24 +30,48 @@ class PreparedCorpus:
     sizes: DataFrame
 
 
-def _write_prepared(spark: SparkSession, split: DataFrame, out_dir: str, columns: list[str]) -> PreparedCorpus:
+def write_prepared(spark: SparkSession, split: DataFrame, out_dir: str, columns: list[str]) -> PreparedCorpus:
+    """Write a split corpus and its sizes; rows get their ``doc_id`` as they are written."""
     path = f"{out_dir}/corpus"
-    sinks.write_splits(split.select(*columns, "split"), path)
-    written = sinks.read_splits(spark, path).select(*columns, "split")
+    numbered = split.select(F.monotonically_increasing_id().alias("doc_id"), *columns, "split")
+    sinks.write_splits(numbered, path)
+    written = sinks.read_splits(spark, path).select("doc_id", *columns, "split")
     sizes = sinks.split_class_sizes(written)
     sizes.write.mode("overwrite").parquet(f"{out_dir}/split_sizes")
     return PreparedCorpus(path, written, spark.read.parquet(f"{out_dir}/split_sizes"))
 
 
-def prepare_news_corpus_tables(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed: int = SEED,
-    val_size: float = 0.15, test_size: float = 0.15,
-) -> PreparedCorpus:
-    """Stack both article tables, number every row, split 70/15/15 stratified, and persist it."""
+def split_corpus(
+    corpus: DataFrame, id_col: str = "article_id", seed: int = SEED, val_size: float = 0.15, test_size: float = 0.15,
+    max_rows: int | None = None, stratify: bool = True,
+) -> DataFrame:
+    """Draw at most ``max_rows`` rows of a labelled corpus (None: all) and split them, by default within each class."""
+    drawn = sampling.sample_n(corpus, max_rows, id_col, seed)
+    if stratify:
+        return sampling.stratified_split(drawn, "label", id_col, val_size, test_size, seed)
+    return sampling.random_split(drawn, id_col, val_size, test_size, seed)
+
+
+def prepare_news_corpus_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **options) -> PreparedCorpus:
+    """Stack both article tables, split them (``options`` as in ``split_corpus``), number every row, and persist it."""
     out_dir = out_dir or run_dir(spark, "news_corpus")
-    numbered = numbered_news_corpus(spark, tables_dir)
-    split = sampling.stratified_split(numbered, "label", "doc_id", val_size, test_size, seed)
-    return _write_prepared(spark, split, out_dir, ["doc_id", "article_id", "text", "label"])
+    split = split_corpus(news_corpus(spark, tables_dir), **options)
+    return write_prepared(spark, split, out_dir, ["article_id", "text", "label"])
+
+
+def prepare_corpus_from_csv(
+    spark: SparkSession, fake_csv: str, real_csv: str, fake_schema: T.StructType, real_schema: T.StructType,
+    out_dir: str | None = None, **options,
+) -> PreparedCorpus:
+    """The split, written corpus of two per-class CSV files; ``options`` as in ``split_corpus``.
+
+    The files are parsed once, since quoted fields that span lines keep them from being read in parts.
+    """
+    out_dir = out_dir or run_dir(spark, "csv_corpus")
+    files = [(csv_scan(spark, fake_csv, fake_schema), FAKE), (csv_scan(spark, real_csv, real_schema), REAL)]
+    corp.union_labeled(files).write.mode("overwrite").parquet(f"{out_dir}/parsed")
+    split = split_corpus(spark.read.parquet(f"{out_dir}/parsed"), **options)
+    return write_prepared(spark, split, out_dir, ["article_id", "text", "label"])
 
 
 def prepare_news_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,9 +95,7 @@ def prepare_labeled_posts_tables(
     quarantine_path = f"{out_dir}/quarantine"
     rows.where(~F.col("valid")).select("post_id", "raw_label").write.mode("overwrite").parquet(quarantine_path)
     kept = corp.drop_missing(rows.where(F.col("valid")), ["text", "label"]).select("post_id", "text", "label")
-    numbered = corp.assign_doc_ids(kept, ["post_id"], ["post_id"])
-    split = sampling.stratified_split(numbered, "label", "doc_id", seed=seed)
-    prepared = _write_prepared(spark, split, out_dir, ["doc_id", "post_id", "text", "label"])
+    prepared = write_prepared(spark, split_corpus(kept, "post_id", seed), out_dir, ["post_id", "text", "label"])
     return PreparedPosts(prepared.path, prepared.corpus, prepared.sizes, spark.read.parquet(quarantine_path))
 
 
@@ -84,6 +104,13 @@ def prepare_labeled_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare_labeled_posts_tables(spark, tables_dir).corpus
 
 
+def train_share(spark: SparkSession, tables_dir: str) -> float:
+    """The share of REAL in the news corpus's train split, which the split's exact sizes fix."""
+    counts = {int(r["label"]): int(r["count"]) for r in news_corpus(spark, tables_dir).groupBy("label").count().collect()}
+    train = {c: quota[0] for c, quota in sampling.class_quotas(counts).items()}
+    return train.get(REAL, 0) / max(1, sum(train.values()))
+
+
 def export_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per split of the written news corpus table, every split present."""
     prepared = prepare_news_corpus_tables(spark, tables_dir)
@@ -92,20 +119,35 @@ def export_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stacked corpus with an exact stratified train/val/test assignment."""
-    numbered = numbered_news_corpus(spark, tables_dir)
-    return sampling.stratified_split(numbered, seed=SEED).select("article_id", "text", "label", "split")
+    return split_corpus(news_corpus(spark, tables_dir))
 
 
 def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stacked corpus with an exact train/val/test assignment and no strata."""
-    numbered = numbered_news_corpus(spark, tables_dir)
-    return sampling.random_split(numbered, seed=SEED).select("article_id", "text", "label", "split")
+    return split_corpus(news_corpus(spark, tables_dir), stratify=False)
 
 
 def sample_n(spark: SparkSession, tables_dir: str, n: int | None = 1000) -> DataFrame:
     """A seeded sample of exactly min(n, rows) corpus rows without replacement."""
-    numbered = numbered_news_corpus(spark, tables_dir)
-    return sampling.sample_n(numbered, n, seed=SEED).select("article_id", "text", "label")
+    return sampling.sample_n(news_corpus(spark, tables_dir), n, "article_id", SEED)
+
+
+def deduplicated_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles and reprints with each cleaned text once, split so that no copy is in two splits.
+
+    Writes the texts that carry both labels as ``contradictory``. Rows meet by
+    a digest of their cleaned text, and each task first reduces its own copies.
+    """
+    out_dir = run_dir(spark, "deduplicated_corpus")
+    copies = news_with_reprints(spark, tables_dir).groupBy(F.sha2(clean_text("text"), 256).alias("digest")).agg(
+        F.min(F.struct("article_id", "text")).alias("first"), F.min("label").alias("label"), F.max("label").alias("other"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    copies.select("first.*", "label", "other", "rows").write.parquet(f"{out_dir}/texts")
+    texts = spark.read.parquet(f"{out_dir}/texts")
+    texts.where("label <> other").select("article_id", "text", "rows").write.parquet(f"{out_dir}/contradictory")
+    columns = ["article_id", "text", "label", "rows"]
+    return write_prepared(spark, split_corpus(texts.where("label = other").select(columns)), out_dir, columns).corpus.drop("doc_id")
 
 
 def repeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,11 @@ from veracity.operators import embeddings as emb
 from veracity.operators.linear import fit_logistic_regression
 from veracity.plans.corpus_jobs import prepare_news_corpus_tables
 from veracity.plans.news import DOC_KEYS, distinct_articles, news_corpus
-from veracity.plans.scoring import GLOVE_MODEL, VECTOR_DIM, VECTOR_SET, word_vectors
-from veracity.plans.tfidf_jobs import DEFAULT_C, held_out_counts, split_documents, split_quality
+from veracity.plans.scoring import GLOVE_MODEL, VECTOR_DIM, word_vectors
+from veracity.plans.tfidf_jobs import DEFAULT_C, held_out_counts, split_quality
 from veracity.session import run_dir
 from veracity.sources import model_tables as mt
+from veracity.sources.word_vectors import WordVectors, word_vector_text_scan
 
 KEYS = list(DOC_KEYS)
 
@@ -27,13 +29,26 @@ def word_vector_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_vector_scan_run(spark, tables_dir, run_dir(spark, "word_vector_scan"))
 
 
-def word_vector_scan_run(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    found = word_vectors(spark, tables_dir)
+def _with_report(found: WordVectors, out_dir: str) -> DataFrame:
     found.rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
     found.report().write.mode("overwrite").json(f"{out_dir}/report")
     return found.vectors
 
 
+def word_vector_scan_run(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    return _with_report(word_vectors(spark, tables_dir), out_dir)
+
+
+def import_word_vectors(spark: SparkSession, text_path: str, out_dir: str, dim: int = VECTOR_DIM) -> DataFrame:
+    """Import vectors from a text file ``word v1 v2 ...`` into a Parquet table, ``vectors``, in ``out_dir``.
+
+    ``rejected`` and ``report`` beside it hold the invalid lines and the
+    dimension with the counts.
+    """
+    _with_report(word_vector_text_scan(spark, text_path, dim), out_dir).write.mode("overwrite").parquet(f"{out_dir}/vectors")
+    return spark.read.parquet(f"{out_dir}/vectors")
+
+
 def word_vector_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name, dimension and counts of valid and set-aside vector rows."""
     return word_vectors(spark, tables_dir).report()
@@ -61,37 +76,38 @@ def oov_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("label", "tokens", "unknown_tokens", "oov_rate", "empty_docs")
 
 
-def _features(docs: DataFrame, vectors, keys: list[str]) -> DataFrame:
-    tokens = emb.with_word_tokens(docs)
-    counts = emb.word_counts(tokens, keys)
+def _features(docs: DataFrame, vectors: WordVectors) -> DataFrame:
+    counts = emb.word_counts(emb.with_word_tokens(docs), ["doc_id"])
     known = emb.word_vector_lookup(counts, vectors.vectors)
-    means = emb.mean_embedding(docs.select(*keys, "copies"), known, keys, vectors.dim)
+    means = emb.mean_embedding(docs.drop("text"), known, ["doc_id"], vectors.dim)
     return means.withColumn("features", array_to_vector("embedding"))
 
 
+def fit_embedding_classifier(docs: DataFrame, vectors: WordVectors, C: float = DEFAULT_C) -> LogisticRegressionModel:
+    """Fit logistic regression on the mean word vectors of ``docs (doc_id, text, label)``."""
+    return fit_logistic_regression(_features(docs, vectors).select("features", "label"), C=C, n_examples=float(docs.count()))
+
+
+def save_embedding_model(spark: SparkSession, model: LogisticRegressionModel, vectors: WordVectors, path: str) -> None:
+    """Write the coefficients and intercept, with the name and dimension of the vector set."""
+    coef = [(i, float(c)) for i, c in enumerate(model.coefficients.toArray().tolist())] + [(-1, float(model.intercept))]
+    weights = spark.createDataFrame(coef, "feature_index int, coef double")
+    mt.save_model(spark, mt.LinearModelTables(GLOVE_MODEL, mt.MEAN_EMBEDDING, vectors.dim, weights, None, vectors.name, vectors.dim), path)
+
+
 def embedding_classifier_run(spark: SparkSession, tables_dir: str, C: float = DEFAULT_C, out_dir: str | None = None) -> DataFrame:
     """Fit logistic regression on mean word vectors of the train split; report val and test quality.
 
-    Writes the model tables (coefficients, intercept, and metadata naming
-    the vector set and its dimension) and one metrics document per split.
+    Writes the model tables and one metrics document per split.
     """
     out_dir = out_dir or run_dir(spark, "embedding_classifier")
     vectors = word_vectors(spark, tables_dir)
-    prepared = prepare_news_corpus_tables(spark, tables_dir, f"{out_dir}/corpus")
-    parts = split_documents(prepared.corpus)
-    keys = ["split", *KEYS]
-    train = _features(parts.train, vectors, keys).select("features", "label", F.col("copies").cast("double").alias("w"))
-    n_train = prepared.sizes.where(F.col("split") == "train").agg(F.sum("rows")).collect()[0][0]
-    model = fit_logistic_regression(train, weight_col="w", C=C, n_examples=float(n_train or 0))
-    coef = [(i, float(c)) for i, c in enumerate(model.coefficients.toArray().tolist())] + [(-1, float(model.intercept))]
-    tables = mt.LinearModelTables(
-        GLOVE_MODEL, mt.MEAN_EMBEDDING, vectors.dim, spark.createDataFrame(coef, "feature_index int, coef double"),
-        None, VECTOR_SET, vectors.dim,
-    )
-    mt.save_model(spark, tables, f"{out_dir}/model")
-    held = _features(parts.held_out, vectors, keys)
-    scored = model.transform(held).select("split", "label", F.col("prediction").cast("int").alias("prediction"), "copies")
-    return split_quality(held_out_counts(scored), f"{out_dir}/metrics")
+    corpus = prepare_news_corpus_tables(spark, tables_dir, f"{out_dir}/corpus").corpus
+    model = fit_embedding_classifier(corpus.where("split = 'train'"), vectors, C)
+    save_embedding_model(spark, model, vectors, f"{out_dir}/model")
+    scored = model.transform(_features(corpus.where("split <> 'train'"), vectors))
+    counts = held_out_counts(scored.select("split", "label", F.col("prediction").cast("int").alias("prediction")))
+    return split_quality(counts, f"{out_dir}/metrics")
 
 
 def embedding_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

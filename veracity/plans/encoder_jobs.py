@@ -11,7 +11,7 @@ from veracity.operators import metrics as mx
 from veracity.operators.linear import fit_logistic_regression
 from veracity.plans.corpus_jobs import prepare_news_corpus_tables
 from veracity.plans.scoring import distinct_requests
-from veracity.plans.tfidf_jobs import DEFAULT_C, KEYS, split_documents
+from veracity.plans.tfidf_jobs import DEFAULT_C, KEYS
 from veracity.session import run_dir
 from veracity.sources.tables import read_table
 
@@ -54,7 +54,6 @@ def encoder_head_fit_run(
     """
     out_dir = run_dir(spark, "encoder_head")
     prepared = prepare_news_corpus_tables(spark, tables_dir, f"{out_dir}/corpus")
-    parts = split_documents(prepared.corpus)
     vocab = read_table(spark, tables_dir, "wordpiece_vocab")
 
     def features(docs: DataFrame) -> DataFrame:
@@ -62,12 +61,12 @@ def encoder_head_fit_run(
         pooled = enc.batch_inference(ids, encoder_factory, "pooled", pooled_dim)
         return pooled.withColumn("features", array_to_vector("pooled"))
 
-    train = features(parts.train).select("features", "label", F.col("copies").cast("double").alias("w"))
-    model = fit_logistic_regression(train, weight_col="w", C=C)
-    scored = model.transform(features(parts.held_out)).select(
-        "split", "label", F.col("prediction").cast("int").alias("prediction"), "copies"
+    train = features(prepared.corpus.where("split = 'train'")).select("features", "label")
+    model = fit_logistic_regression(train, C=C)
+    scored = model.transform(features(prepared.corpus.where("split <> 'train'"))).select(
+        "split", "label", F.col("prediction").cast("int").alias("prediction")
     )
-    counts = mx.confusion_counts(scored, ["split"], weight_col="copies")
+    counts = mx.confusion_counts(scored, ["split"])
     return mx.classification_report(counts, ["split"], with_accuracy=True).select(
         "split", "class", "class_name", "precision", "recall", "f1", "support", "accuracy"
     )

@@ -14,9 +14,8 @@ from veracity.functions.labels import decode_label, null_markers_to_null
 from veracity.functions.scores import logits_argmax as argmax_col
 from veracity.functions.scores import margin_confidence, margin_prediction, softmax_top_probability
 from veracity.operators import metrics as mx
-from veracity.operators import sampling
 from veracity.operators.ranking import collapse_copies
-from veracity.plans.corpus_jobs import SEED, numbered_news_corpus, prepare_labeled_posts_tables
+from veracity.plans.corpus_jobs import prepare_labeled_posts_tables, prepare_news_corpus_tables
 from veracity.plans.news import DOC_KEYS, article_labels, distinct_articles, news_corpus
 from veracity.plans.scoring import (
     GLOVE_MODEL,
@@ -196,15 +195,11 @@ def evaluate_labeled_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluate_splits_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The published TF-IDF model on the val and test splits; writes the split assignment it used."""
     out_dir = out_dir or run_dir(spark, "evaluate_splits")
-    split = sampling.stratified_split(numbered_news_corpus(spark, tables_dir), seed=SEED)
-    path = f"{out_dir}/assignment"
-    split.select("doc_id", "article_id", "label", "split").write.mode("overwrite").partitionBy("split").parquet(path)
-    assignment = spark.read.parquet(path).where(F.col("split").isin("val", "test"))
-    texts = distinct_articles(news_corpus(spark, tables_dir)).select(*KEYS, "text")
-    held = collapse_copies(assignment.drop("doc_id"), ["split", *KEYS], "copies").join(texts, KEYS)
+    prepared = prepare_news_corpus_tables(spark, tables_dir, out_dir)
+    held = prepared.corpus.where(F.col("split").isin("val", "test"))
     model = published_model(spark, tables_dir, TFIDF_MODEL)
-    scored = tfidf_margins(held, ["split", *KEYS], model).withColumn("prediction", margin_prediction("margin"))
-    counts = mx.confusion_counts(scored, ["split"], weight_col="copies")
+    scored = tfidf_margins(held, ["split", "doc_id"], model).withColumn("prediction", margin_prediction("margin"))
+    counts = mx.confusion_counts(scored, ["split"])
     return mx.split_report(counts, ["split"]).select(
         "split", "class", "class_name", "precision", "recall", "f1", "support", "accuracy", "macro_f1", "weighted_f1"
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veracity.operators.corpus import union_labeled
+from veracity.operators.corpus import build_text, union_labeled
 from veracity.operators.ranking import collapse_copies
 from veracity.sources.tables import read_table
 
@@ -25,6 +25,13 @@ def news_corpus(spark: SparkSession, tables_dir: str, keep: Sequence[str] = (),
     return union_labeled([(fake, FAKE), (real, REAL)], keep=keep, null_text=null_text)
 
 
+def news_with_reprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The news corpus and the reprinted articles that the desk labelled 0 or 1."""
+    reprints = read_table(spark, tables_dir, "reprinted_articles").where("label IN (0, 1)")
+    rows = reprints.select("article_id", build_text(reprints).alias("text"), F.col("label").cast("int").alias("label"))
+    return news_corpus(spark, tables_dir).unionByName(rows)
+
+
 def distinct_articles(corpus: DataFrame, keys: Sequence[str] = DOC_KEYS) -> DataFrame:
     """One row per article with ``copies``, the number of corpus rows it stands for.
 

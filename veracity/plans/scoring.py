@@ -58,18 +58,31 @@ def embedding_margins(docs: DataFrame, doc_cols: Sequence[str], model: mt.Linear
     return emb.embedding_margins(docs, counts, word_scores, doc_cols, model.intercept())
 
 
+def first_arrival() -> F.Column:
+    """Aggregate: the earliest received row of a request; rows received at once are ordered by their values."""
+    return F.min(F.struct("received_at", "client_id", "model", "text", "sent_at"))
+
+
 def distinct_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per request id: the payload of its earliest received row.
 
     Retries and repeated rows of a request normally carry the same payload;
     where two rows of one id disagree, the first to arrive wins, as it does
-    in the stream. ``min_by`` is a partial aggregate, so each task reduces
-    its rows before the shuffle on request_id.
+    in the stream. Each task reduces its rows before the shuffle on request_id.
     """
     requests = read_table(spark, tables_dir, "predict_requests")
-    payload = F.struct("client_id", "model", "text")
-    first = requests.groupBy("request_id").agg(F.min_by(payload, "received_at").alias("_first"))
-    return first.select("request_id", "_first.client_id", "_first.model", "_first.text")
+    first = requests.groupBy("request_id").agg(first_arrival().alias("_first"))
+    return first.select("request_id", "_first.client_id", "_first.model", "_first.text", "_first.sent_at")
+
+
+def latest_label() -> F.Column:
+    """Aggregate: the label that reviewers gave a request last."""
+    return F.max(F.struct("labelled_at", "label"))["label"]
+
+
+def latest_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(request_id, label)`` with each request's latest label, which may be null."""
+    return read_table(spark, tables_dir, "request_labels").groupBy("request_id").agg(latest_label().alias("label"))
 
 
 def normalized_model(c: str = "model") -> F.Column:
@@ -129,11 +142,11 @@ def score_request_table(
 ) -> tuple[DataFrame, DataFrame]:
     """Score distinct requests with the model each asks for: (scored, rejected).
 
-    ``requests`` has one row per request id with client_id, model and text.
+    ``requests`` has one row per request id with client_id, model, text and sent_at.
     Requests for tfidf and glove are scored; any other model is rejected.
     """
     norm = requests.withColumn("model_norm", normalized_model("model"))
-    cols = ["request_id", "client_id", "text"]
+    cols = ["request_id", "client_id", "text", "sent_at"]
     tf_docs = norm.where(F.col("model_norm") == "tfidf").select(*cols)
     parts = [with_predictions(tfidf_margins(tf_docs, ["request_id"], tfidf_model)).withColumn("model", F.lit("tfidf"))]
     served = ["tfidf"]
@@ -141,7 +154,7 @@ def score_request_table(
         gl_docs = norm.where(F.col("model_norm") == "glove").select(*cols)
         parts.append(with_predictions(embedding_margins(gl_docs, ["request_id"], glove_model, vectors)).withColumn("model", F.lit("glove")))
         served.append("glove")
-    out = ["request_id", "client_id", "model", "prediction", "label_name", "score"]
+    out = ["request_id", "client_id", "model", "prediction", "label_name", "score", "sent_at"]
     scored = parts[0].select(*out)
     for part in parts[1:]:
         scored = scored.unionByName(part.select(*out))
@@ -165,7 +178,7 @@ def score_requests_tables(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
 def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct tfidf or glove request scored with its model: class, name and confidence."""
-    return score_requests_tables(spark, tables_dir, run_dir(spark, "score_requests"))[0]
+    return score_requests_tables(spark, tables_dir, run_dir(spark, "score_requests"))[0].drop("sent_at")
 
 
 def word_vector_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veracity.operators import metrics as mx
 from veracity.operators import tfidf
 from veracity.operators.linear import fit_logistic_regression
-from veracity.operators.ranking import collapse_copies
 from veracity.plans.corpus_jobs import prepare_news_corpus_tables
 from veracity.plans.news import DOC_KEYS, distinct_articles, news_corpus
 from veracity.plans.scoring import TFIDF_MODEL, published_model
@@ -26,28 +26,27 @@ KEYS = list(DOC_KEYS)
 
 
 def corpus_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per article with ``copies`` and its 1-2-gram ``terms`` of cleaned text."""
-    return tfidf.with_terms(distinct_articles(news_corpus(spark, tables_dir)))
+    """The 1-2-gram ``terms`` of cleaned text of every corpus row, with its label."""
+    return tfidf.with_terms(news_corpus(spark, tables_dir)).select("label", "terms")
 
 
-def corpus_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tfidf.term_counts(corpus_terms(spark, tables_dir), KEYS, keep=["copies"])
+def article_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tfidf.term_counts(tfidf.with_terms(distinct_articles(news_corpus(spark, tables_dir))), KEYS)
 
 
 def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each term in each article (copies of an article counted once)."""
-    return corpus_term_counts(spark, tables_dir).select("article_id", "term", F.col("tf").cast("long").alias("tf"))
+    return article_term_counts(spark, tables_dir).select("article_id", "term", F.col("tf").cast("long").alias("tf"))
 
 
 def document_frequency(spark: SparkSession, tables_dir: str, min_df: int = tfidf.DEFAULT_MIN_DF) -> DataFrame:
     """Documents and occurrences per term over all corpus rows, terms in at least ``min_df`` documents."""
-    return tfidf.document_frequency(corpus_term_counts(spark, tables_dir), "copies", min_df).select("term", "df", "cf")
+    return tfidf.document_frequency(corpus_terms(spark, tables_dir), min_df=min_df)
 
 
 def vocabulary_top_k(spark: SparkSession, tables_dir: str, max_features: int = tfidf.DEFAULT_MAX_FEATURES) -> DataFrame:
     """The capped TF-IDF vocabulary of the whole corpus, numbered by term."""
-    stats = tfidf.document_frequency(corpus_term_counts(spark, tables_dir), "copies", tfidf.DEFAULT_MIN_DF)
-    return tfidf.vocabulary_top_k(stats, max_features).select("term", "term_id", "df", "cf")
+    return tfidf.vocabulary_top_k(document_frequency(spark, tables_dir), max_features).select("term", "term_id", "df", "cf")
 
 
 def count_vectorizer(spark: SparkSession, terms: list[str], input_col: str, output_col: str) -> CountVectorizerModel:
@@ -91,17 +90,16 @@ class FittedVocabulary:
         return normed.transform(scaled.transform(counts.transform(df))).drop("_tf", "_tfidf")
 
 
-def fit_vocabulary(docs: DataFrame, keys: list[str], weight_col: str, min_df: int = tfidf.DEFAULT_MIN_DF, max_features: int | None = tfidf.DEFAULT_MAX_FEATURES) -> FittedVocabulary:
-    """Vocabulary, df and idf of ``docs`` (one row per document with ``terms`` and a weight).
+def fit_vocabulary(docs: DataFrame, min_df: int = tfidf.DEFAULT_MIN_DF, max_features: int | None = tfidf.DEFAULT_MAX_FEATURES) -> FittedVocabulary:
+    """Vocabulary, df and idf of ``docs`` (one row per document with ``terms``).
 
     The term list goes to the driver, so it must be capped: it holds at
     most ``max_features`` terms.
     """
     if max_features is None:
         raise ValueError("the in-memory featurizer needs max_features")
-    n_docs = int(docs.agg(F.sum(weight_col)).collect()[0][0] or 0)
-    counts = tfidf.term_counts(docs, keys, keep=[weight_col])
-    stats = tfidf.document_frequency(counts, weight_col, min_df, n_docs)
+    n_docs = docs.count()
+    stats = tfidf.document_frequency(docs, min_df=min_df, n_docs=n_docs)
     vocab = tfidf.idf_weights(tfidf.vocabulary_top_k(stats, max_features), n_docs).select("term", "term_id", "df", "idf")
     rows = vocab.orderBy("term_id").collect()
     if not rows:
@@ -111,20 +109,14 @@ def fit_vocabulary(docs: DataFrame, keys: list[str], weight_col: str, min_df: in
 
 def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smoothed idf of each vocabulary term, N being every corpus row."""
-    docs = corpus_terms(spark, tables_dir)
-    n_docs = int(docs.agg(F.sum("copies")).collect()[0][0])
-    counts = tfidf.term_counts(docs, KEYS, keep=["copies"])
-    vocab = tfidf.vocabulary_top_k(tfidf.document_frequency(counts, "copies"), tfidf.DEFAULT_MAX_FEATURES)
-    return tfidf.idf_weights(vocab, n_docs).select("term", "term_id", "df", "idf")
+    n_docs = news_corpus(spark, tables_dir).count()
+    return tfidf.idf_weights(vocabulary_top_k(spark, tables_dir), n_docs).select("term", "term_id", "df", "idf")
 
 
 def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """L2-normalised TF-IDF weights per article and vocabulary term."""
-    docs = corpus_terms(spark, tables_dir)
-    n_docs = int(docs.agg(F.sum("copies")).collect()[0][0])
-    counts = tfidf.term_counts(docs, KEYS, keep=["copies"])
-    vocab = tfidf.idf_weights(tfidf.vocabulary_top_k(tfidf.document_frequency(counts, "copies"), tfidf.DEFAULT_MAX_FEATURES), n_docs)
-    known = tfidf.vocabulary_lookup(counts, vocab.select("term", "term_id", "idf"), KEYS)
+    vocab = idf_weights(spark, tables_dir).select("term", "term_id", "idf")
+    known = tfidf.vocabulary_lookup(article_term_counts(spark, tables_dir), vocab, KEYS)
     return tfidf.tfidf_vectors(known, KEYS).select("article_id", "term_id", "weight")
 
 
@@ -134,31 +126,48 @@ def _coefficient_rows(spark: SparkSession, model) -> DataFrame:
     return spark.createDataFrame(rows, "term_id int, coef double")
 
 
-def logreg_fit(spark: SparkSession, tables_dir: str, C: float = DEFAULT_C) -> DataFrame:
-    """L2 logistic regression on TF-IDF vectors of every corpus row; one row per term id plus the intercept."""
-    docs = corpus_terms(spark, tables_dir)
-    vocab = fit_vocabulary(docs, KEYS, "copies")
-    train = vocab.transform(docs).select("features", "label", F.col("copies").cast("double").alias("w"))
-    model = fit_logistic_regression(train, weight_col="w", C=C, max_iter=2000, tol=1e-12, n_examples=float(vocab.n_docs))
-    return _coefficient_rows(spark, model)
+@dataclass
+class TfidfClassifier:
+    """A vocabulary with idf and the logistic regression fitted on its vectors."""
 
+    vocabulary: FittedVocabulary
+    model: LogisticRegressionModel
 
-@dataclass
-class SplitDocuments:
-    """Per split, one row per article with the number of its rows in that split."""
+    def score(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with the ``margin`` and ``prediction`` of each row's text; no row moves."""
+        scored = self.model.transform(self.vocabulary.transform(tfidf.with_terms(docs)))
+        margin = vector_to_array("rawPrediction")[1]
+        return scored.select(*docs.columns, margin.alias("margin"), F.col("prediction").cast("int").alias("prediction"))
+
+    def coefficients(self) -> DataFrame:
+        return _coefficient_rows(self.vocabulary.table.sparkSession, self.model)
+
+    def save(self, path: str) -> None:
+        coefficients = self.coefficients().withColumnRenamed("term_id", "feature_index")
+        tables = mt.LinearModelTables(TFIDF_MODEL, mt.TFIDF, len(self.vocabulary.terms), coefficients, self.vocabulary.table)
+        mt.save_model(coefficients.sparkSession, tables, path)
 
-    train: DataFrame
-    held_out: DataFrame
 
+# Settings under which the fit reaches the exact minimiser as closely as doubles allow.
+EXACT_FIT = {"max_iter": 2000, "tol": 1e-12}
 
-def split_documents(prepared: DataFrame) -> SplitDocuments:
-    docs = collapse_copies(prepared.drop("doc_id"), ["split", *KEYS], "copies")
-    return SplitDocuments(docs.where(F.col("split") == "train"), docs.where(F.col("split").isin("val", "test")))
+
+def fit_tfidf_classifier(docs: DataFrame, C: float = DEFAULT_C, **fit_options) -> TfidfClassifier:
+    """Fit TF-IDF and L2 logistic regression on every row of ``docs (text, label)``."""
+    terms = tfidf.with_terms(docs.select("text", "label")).drop("text")
+    vocab = fit_vocabulary(terms)
+    train = vocab.transform(terms).select("features", "label")
+    return TfidfClassifier(vocab, fit_logistic_regression(train, C=C, n_examples=float(vocab.n_docs), **fit_options))
+
+
+def logreg_fit(spark: SparkSession, tables_dir: str, C: float = DEFAULT_C) -> DataFrame:
+    """L2 logistic regression on TF-IDF vectors of every corpus row; one row per term id plus the intercept."""
+    return fit_tfidf_classifier(news_corpus(spark, tables_dir), C, **EXACT_FIT).coefficients()
 
 
 def held_out_counts(scored: DataFrame) -> DataFrame:
     """Confusion counts per split, materialised: the report and the metrics documents both read them."""
-    return cut_lineage(mx.confusion_counts(scored, ["split"], weight_col="copies"))
+    return cut_lineage(mx.confusion_counts(scored, ["split"]))
 
 
 def split_quality(counts: DataFrame, metrics_path: str) -> DataFrame:
@@ -176,18 +185,9 @@ def tfidf_classifier_run(spark: SparkSession, tables_dir: str, C: float = DEFAUL
     """
     out_dir = out_dir or run_dir(spark, "tfidf_classifier")
     prepared = prepare_news_corpus_tables(spark, tables_dir, f"{out_dir}/corpus")
-    parts = split_documents(prepared.corpus)
-    # The train terms feed both the vocabulary and the fit, so they are tokenised once.
-    train_docs = tfidf.with_terms(parts.train).persist(StorageLevel.MEMORY_AND_DISK)
-    vocab = fit_vocabulary(train_docs, KEYS, "copies")
-    train = vocab.transform(train_docs).select("features", "label", F.col("copies").cast("double").alias("w"))
-    model = fit_logistic_regression(train, weight_col="w", C=C, n_examples=float(vocab.n_docs))
-    train_docs.unpersist()
-    tables = mt.LinearModelTables(TFIDF_MODEL, mt.TFIDF, len(vocab.terms), _coefficient_rows(spark, model).withColumnRenamed("term_id", "feature_index"), vocab.table)
-    mt.save_model(spark, tables, f"{out_dir}/model")
-    held = vocab.transform(tfidf.with_terms(parts.held_out))
-    scored = model.transform(held).select("split", "label", F.col("prediction").cast("int").alias("prediction"), "copies")
-    return split_quality(held_out_counts(scored), f"{out_dir}/metrics")
+    classifier = fit_tfidf_classifier(prepared.corpus.where("split = 'train'"), C)
+    classifier.save(f"{out_dir}/model")
+    return split_quality(held_out_counts(classifier.score(prepared.corpus.where("split <> 'train'"))), f"{out_dir}/metrics")
 
 
 def tfidf_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,19 +199,17 @@ def regularization_sweep(spark: SparkSession, tables_dir: str, Cs: tuple[float,
     """Val accuracy and macro F1 of the TF-IDF classifier for each C, one split and one vocabulary."""
     out_dir = run_dir(spark, "regularization_sweep")
     prepared = prepare_news_corpus_tables(spark, tables_dir, f"{out_dir}/corpus")
-    parts = split_documents(prepared.corpus)
-    train_docs = tfidf.with_terms(parts.train)
-    vocab = fit_vocabulary(train_docs, KEYS, "copies")
-    train = vocab.transform(train_docs).select("features", "label", F.col("copies").cast("double").alias("w")).persist()
-    val = vocab.transform(tfidf.with_terms(parts.held_out.where(F.col("split") == "val"))).persist()
+    terms = tfidf.with_terms(prepared.corpus).select("split", "label", "terms")
+    vocab = fit_vocabulary(terms.where("split = 'train'"))
+    # Every fit reads the vectors again, so they are written once.
+    vocab.transform(terms.where("split <> 'test'")).drop("terms").write.parquet(f"{out_dir}/features")
+    vectors = spark.read.parquet(f"{out_dir}/features")
     results = []
     for C in Cs:
-        model = fit_logistic_regression(train, weight_col="w", C=C, n_examples=float(vocab.n_docs))
-        scored = model.transform(val).select("label", F.col("prediction").cast("int").alias("prediction"), "copies")
-        avg = mx.report_averages(mx.confusion_counts(scored, weight_col="copies")).collect()[0]
+        model = fit_logistic_regression(vectors.where("split = 'train'"), C=C, n_examples=float(vocab.n_docs))
+        scored = model.transform(vectors.where("split = 'val'")).select("label", F.col("prediction").cast("int").alias("prediction"))
+        avg = mx.report_averages(mx.confusion_counts(scored)).collect()[0]
         results.append((float(C), float(avg["accuracy"]), float(avg["macro_f1"])))
-    train.unpersist()
-    val.unpersist()
     return spark.createDataFrame(results, "C double, val_accuracy double, val_macro_f1 double")
 
 
@@ -228,8 +226,7 @@ def top_model_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFr
 
 def class_term_profile(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k terms found in the most documents of each class."""
-    counts = corpus_term_counts(spark, tables_dir)
-    per_label = counts.groupBy("label", "term").agg(F.sum("copies").cast("long").alias("df"))
+    per_label = tfidf.document_frequency(corpus_terms(spark, tables_dir), ["label"], min_df=1)
     order = Window.partitionBy("label").orderBy(F.desc("df"), F.asc("term"))
     ranked = per_label.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("label", F.col("rank").cast("int").alias("rank"), "term", "df")

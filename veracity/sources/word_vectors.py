@@ -52,8 +52,8 @@ def word_vector_scan(spark: SparkSession, path: str, dim: int, name: str | None
 
 
 def word_vector_text_scan(spark: SparkSession, path: str, dim: int, name: str | None = None) -> WordVectors:
-    """Load vectors from text lines ``word v1 v2 ... vd`` separated by spaces."""
-    parts = spark.read.text(path).select(F.split(F.col("value"), " ").alias("_p"))
+    """Load vectors from text lines ``word v1 v2 ... vd`` separated by spaces; only a line feed ends a line."""
+    parts = spark.read.option("lineSep", "\n").text(path).select(F.split(F.col("value"), " ").alias("_p"))
     raw = parts.select(
         F.col("_p")[0].alias("word"),
         F.transform(F.slice(F.col("_p"), 2, F.size("_p")), lambda x: x.try_cast("float")).alias("vector"),
