@@ -18,12 +18,14 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from veracity.llm.word_ids import WordIds, id_bytes
+from veracity.llm.word_ids import WordIds, cut_ids, id_bytes, slices
 
 BLANK = "▁"
-WORDS_PER_CALL = 1000
-# Characters of text whose ids are handed on at once.
-SLICE_CHARS = 2_000_000
+# New words are encoded in batches of texts of so many words each; both numbers bound a batch's memory.
+WORDS_PER_TEXT = 1000
+TEXTS_PER_BATCH = 8
+# Characters of text that are encoded and handed on at once.
+SLICE_CHARS = 500_000
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
@@ -142,31 +144,40 @@ class PieceCodec:
         self._differing.update(text for text, a, b in zip(texts, ours, theirs) if a != b)
         return theirs
 
-    def _checked_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word, from few calls: only a word's first piece begins with the blank marker."""
+    def _checked_words(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each word, from few texts: only a word's first piece begins with the blank marker."""
         out = []
-        for at in range(0, len(words), WORDS_PER_CALL):
-            call = words[at : at + WORDS_PER_CALL]
-            text = " ".join(call)
-            ids = np.array(self._checked([text])[0])
-            if text in self._differing:
-                self._differing.discard(text)
-                out += self._checked(call)
-            else:
-                out += np.split(ids, np.flatnonzero(self._opens_word[ids])[1:])
+        groups = [words[at : at + WORDS_PER_TEXT] for at in range(0, len(words), WORDS_PER_TEXT)]
+        for at in range(0, len(groups), TEXTS_PER_BATCH):
+            batch = groups[at : at + TEXTS_PER_BATCH]
+            texts = [" ".join(group) for group in batch]
+            for group, text, ids in zip(batch, texts, self._checked(texts)):
+                ids = np.array(ids)
+                starts = np.flatnonzero(self._opens_word[ids])
+                if text in self._differing or len(starts) != len(group):
+                    self._differing.discard(text)
+                    out += map(id_bytes, self._checked(group))
+                else:
+                    out += cut_ids(ids, np.append(starts[1:], len(ids)))
         return out
 
-    def encode(self, text: str) -> tuple[bytes, bool]:
-        """The ids of ``text`` as 32-bit integers, and whether both libraries agree on them."""
-        if not text:
-            return b"", True
-        words = text.split(" ")
-        if self._by_word and "" not in words and BLANK not in text and "\0" not in text:
-            return self._words([words])[0], not self._differing or self._differing.isdisjoint(words)
-        ids = id_bytes(self._checked([text])[0])
-        agreed = text not in self._differing
-        self._differing.discard(text)
-        return ids, agreed
+    def _stands_apart(self, text: str) -> bool:
+        """Whether the ids of ``text`` are those of its words in turn."""
+        odd = text[:1] == " " or text[-1:] == " " or "  " in text or BLANK in text or "\0" in text
+        return self._by_word and not odd
+
+    def encode(self, texts: list[str]) -> list[tuple[bytes, bool]]:
+        """The packed ids of each text, and whether both libraries agree on them."""
+        words = [text.split(" ") if text and self._stands_apart(text) else [] for text in texts]
+        out = []
+        for text, parts, ids in zip(texts, words, self._words(words)):
+            if parts or not text:
+                out.append((ids, not self._differing or self._differing.isdisjoint(parts)))
+            else:
+                ids = id_bytes(self._checked([text])[0])
+                out.append((ids, text not in self._differing))
+                self._differing.discard(text)
+        return out
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that form no character become U+FFFD."""
@@ -190,17 +201,13 @@ def encoded_pieces(text: Column, model: bytes) -> Column:
     @F.pandas_udf("ids array<int>, parity boolean, restored boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = piece_codec(model)
-        for texts in batches:
-            rows, chars = [], 0
-            for text in texts:
-                packed, agreed = codec.encode(text or "")
-                ids = np.frombuffer(packed, "<i4")
-                rows.append((ids, agreed, codec.decode(ids) == (text or "")))
-                chars += len(text or "")
-                if chars >= SLICE_CHARS:
-                    yield pd.DataFrame(rows, columns=["ids", "parity", "restored"])
-                    rows, chars = [], 0
-            if rows:
+        for batch in batches:
+            texts = [text or "" for text in batch]
+            for part in slices(texts, SLICE_CHARS):
+                rows = []
+                for text, (packed, agreed) in zip(texts[part], codec.encode(texts[part])):
+                    ids = np.frombuffer(packed, "<i4")
+                    rows.append((ids, agreed, codec.decode(ids) == text))
                 yield pd.DataFrame(rows, columns=["ids", "parity", "restored"])
 
     return encode(text)

@@ -30,13 +30,15 @@ from pyspark.sql import functions as F
 
 from veracity.llm import simple8b
 from veracity.llm.ordering import range_number, range_starts
-from veracity.llm.word_ids import ID_BYTES, WordIds, id_bytes
+from veracity.llm.word_ids import ID_BYTES, WordIds, cut_ids, id_bytes, slices
 
 MAGIC = b"TOKIDS01"
 # Text bytes that go into one file.
 FILE_TEXT_BYTES = 16_000_000
-# Ids that are packed at once.
-PACK_IDS = 1_000_000
+# Characters of text that are encoded and packed at once.
+SLICE_CHARS = 4_000_000
+# Ids that a reader hands on at once.
+READ_IDS = 1_000_000
 FILES_SCHEMA = "part int, path string, documents long, ids long"
 
 # Characters that Python's split() takes for white space and Unicode does not.
@@ -45,12 +47,15 @@ _PROBE = "One word, two words: it's 3 o'clock—été!"
 # A word of its own between words that are encoded in one call.
 _MARK = "\x01"
 _WORDS_PER_CALL = 1000
+# Punctuation that often follows a word.
+_TAILS = ".,;:!?)%&$"
 
 
 class TextEncoder:
     """Encodes whole texts with a tokenizer file's content.
 
-    If the tokenizer drops white space, texts are encoded by word.
+    If the tokenizer drops white space, texts are encoded by word. If it also
+    parts letters from punctuation, a word's punctuation is encoded once for all words.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -61,28 +66,56 @@ class TextEncoder:
         self._words = WordIds(self._encode_words)
         self._mark_ids = self._encode([_MARK])[0]
         self._by_word = sum(self._encode(_PROBE.split()), []) == self._encode([_PROBE.replace(" ", " \n ")])[0]
+        parted, joined = self._encode(["word", *_TAILS]), self._encode([f"word{tail}" for tail in _TAILS])
+        self._parts_tails = joined == [parted[0] + tail for tail in parted[1:]]
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._closes_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self._closes_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word, from few calls: words are joined by a mark and its id cuts the result."""
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each word."""
+        if not self._parts_tails:
+            return self._encode_marked(words)
+        stems = [stem if (stem := word.rstrip(_TAILS)).isalpha() else "" for word in words]
+        tails = [word[len(stem) :] for word, stem in zip(words, stems)]
+        letters, others = list({*stems} - {""}), list({*tails} - {""})
+        known = {"": b"", **dict(zip(others, self._encode_marked(others)))}
+        letter_ids = dict(zip(letters, self._encode_letters(letters)), **{"": b""})
+        return [letter_ids[stem] + known[tail] for stem, tail in zip(stems, tails)]
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Packed ids of words of letters, from few calls: the ids that close a word cut the result."""
+        out = []
+        calls = [words[i : i + _WORDS_PER_CALL] for i in range(0, len(words), _WORDS_PER_CALL)]
+        for call, ids in zip(calls, self._encode([" ".join(call) for call in calls])):
+            ids = np.array(ids)
+            ends = np.flatnonzero(self._closes_word[ids]) + 1
+            # Every word closes at least once, so equal numbers mean that each closes once.
+            out += cut_ids(ids, ends) if len(ends) == len(call) else self._encode_marked(call)
+        return out
+
+    def _encode_marked(self, words: list[str]) -> list[bytes]:
+        """Packed ids of any words, from few calls: words are joined by a mark and its id cuts the result."""
         if len(self._mark_ids) != 1 or any(_MARK in word for word in words):
-            return self._encode(words)
-        mark, out = self._mark_ids[0], []
+            return [id_bytes(ids) for ids in self._encode(words)]
+        out = []
         calls = [words[i : i + _WORDS_PER_CALL] for i in range(0, len(words), _WORDS_PER_CALL)]
         for ids in self._encode([f" {_MARK} ".join([*call, ""]) for call in calls]):
-            start = 0
-            for _ in range(ids.count(mark)):
-                end = ids.index(mark, start)
-                out.append(ids[start:end])
-                start = end + 1
+            ids = np.array(ids)
+            marks = np.flatnonzero(ids == self._mark_ids[0])
+            out += cut_ids(np.delete(ids, marks), marks - np.arange(len(marks)))
         return out
 
-    def __call__(self, text: str) -> bytes:
-        if self._by_word and not _ODD_SPACES.search(text):
-            return self._words([text.split()])[0]
-        return id_bytes(self._encode([text])[0])
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of each text."""
+        apart = [self._by_word and not _ODD_SPACES.search(text) for text in texts]
+        by_word = iter(self._words([text.split() for text, is_apart in zip(texts, apart) if is_apart]))
+        return [next(by_word) if is_apart else id_bytes(self._encode([text])[0]) for text, is_apart in zip(texts, apart)]
 
 
 @cache
@@ -128,16 +161,10 @@ def encoded(documents: DataFrame, tokenizer_json: str, end_id: int | None) -> Da
     def encode(frames):
         encoder, end = text_encoder(tokenizer_json), b"" if end_id is None else id_bytes([end_id])
         for frame in frames:
-            rows, ids, size = [], [], 0
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                rows.append(None if pd.isna(doc_id) else int(doc_id))
-                ids.append(encoder(text or "") + end)
-                size += len(ids[-1])
-                if size >= ID_BYTES * PACK_IDS:
-                    yield _packed(rows, ids)
-                    rows, ids, size = [], [], 0
-            if rows:
-                yield _packed(rows, ids)
+            texts = [text or "" for text in frame["text"]]
+            for part in slices(texts, SLICE_CHARS):
+                doc_ids = [None if pd.isna(doc_id) else int(doc_id) for doc_id in frame["doc_id"][part]]
+                yield _packed(doc_ids, [ids + end for ids in encoder(texts[part])])
 
     return documents.select("doc_id", "text").mapInPandas(encode, "doc_id long, packed binary, count long")
 
@@ -207,7 +234,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     rows.append((doc_id, start, ids.tobytes()))
                     start += len(ids)
                     size += len(ids)
-                    if size >= PACK_IDS:
+                    if size >= READ_IDS:
                         yield _frame(rows)
                         rows, size = [], 0
                 if rows:

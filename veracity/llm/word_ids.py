@@ -7,7 +7,8 @@ encodes a word once and looks it up afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, filterfalse
 
 import numpy as np
 
@@ -21,22 +22,34 @@ def id_bytes(ids: Iterable[int]) -> bytes:
     return np.asarray(ids, "<u4").tobytes()
 
 
+def cut_ids(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """The bytes of consecutive runs of ``ids``, each given by where it ends."""
+    packed, cuts = id_bytes(ids), (ID_BYTES * ends).tolist()
+    return [packed[start:end] for start, end in zip([0, *cuts], cuts)]
+
+
+def slices(texts: Sequence[str], chars: int) -> Iterator[slice]:
+    """Consecutive parts of ``texts`` that end once they hold ``chars`` characters."""
+    start = size = 0
+    for end, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= chars or end == len(texts):
+            yield slice(start, end)
+            start, size = end, 0
+
+
 class WordIds:
-    """Encodes texts by word, with ``encode(words)`` returning the ids of each word."""
+    """Encodes texts by word, with ``encode(words)`` returning the packed ids of each word."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self._encode = encode
         self._known: dict[str, bytes] = {}
 
     def __call__(self, texts: list[list[str]]) -> list[bytes]:
-        """The ids of each text, given as its list of words."""
-        out = []
-        for words in texts:
-            if missing := set(words).difference(self._known):
-                if len(self._known) + len(missing) > WORDS_KEPT:
-                    self._known = {}
-                    missing = set(words)
-                missing = list(missing)
-                self._known.update(zip(missing, map(id_bytes, self._encode(missing))))
-            out.append(b"".join(map(self._known.__getitem__, words)))
-        return out
+        """The ids of each text, given as its list of words; words new to all texts are encoded together."""
+        missing = set(filterfalse(self._known.__contains__, chain.from_iterable(texts)))
+        if len(self._known) + len(missing) > WORDS_KEPT:
+            self._known, missing = {}, set().union(*texts)
+        missing = list(missing)
+        self._known.update(zip(missing, self._encode(missing)))
+        return [b"".join(map(self._known.__getitem__, words)) for words in texts]
