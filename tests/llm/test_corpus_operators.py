@@ -131,3 +131,9 @@ def test_repeated_lines_leave_their_earliest_place(spark):
     assert set(found) == {2, 3} and found[2]["text"] == "intro\r\nend" and found[3]["text"] == ""
     assert [tuple(r) for r in found[2]["removed"]] == [(7, 7 + len(passage), 1, len(other) + 1)]
     assert len(found[3]["removed"]) == 3 and line_dedup.repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_short_lines_go_unless_they_shape_their_own_text(spark):
+    rows = [(1, "All rights reserved.\nfirst text"), (2, "second text\nall rights  reserved.\nmore"), (3, "la\none\nla\ntwo\nla"), (4, "x\nx\nx\nx\nx"), (5, "la\nfive\nla")]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {2: "second text\nmore", 4: "x\nx\nx", 5: "five"}

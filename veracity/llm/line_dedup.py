@@ -2,9 +2,10 @@
 
 Every line is normalised (case and white space) and hashed. Per digest, the
 occurrence with the smallest ``(doc_id, start)`` stays; all others are cut out
-of their texts, and their original offsets are returned. Lines of fewer than
-``MIN_WORDS`` words are left alone: headings and set phrases recur in texts
-that have nothing else in common.
+of their texts, and their original offsets are returned. Inside the document
+where it first occurs, a line of fewer than ``MIN_WORDS`` words may come again
+as a refrain or a list entry. There it goes only if the lines around it are
+repeated with it.
 
 Only digests and offsets are shuffled to find the repeats. The earliest
 occurrence is a minimum that Spark combines before the shuffle, so a line on
@@ -21,24 +22,33 @@ from pyspark.sql import functions as F
 
 MIN_WORDS = 10
 UNIT_ROWS = 100_000
+UNIT_COLUMNS = ["doc_id", "start", "end", "digest", "own_form"]
 LINE = re.compile(r"[^\r\n]+")
 
 
-def line_digests(text: str | None, min_words: int = MIN_WORDS) -> list[tuple[int, int, bytes]]:
-    """``(start, end, digest)`` of every line with at least ``min_words`` words."""
+def line_digests(text: str | None, min_words: int = MIN_WORDS) -> list[tuple[int, int, bytes, bool]]:
+    """``(start, end, digest, own_form)`` of every line that is not blank.
+
+    ``own_form`` marks lines of fewer than ``min_words`` words that had not
+    stood between the same two lines before in this text.
+    """
     from xxhash import xxh3_128_digest
 
-    found = []
-    for line in LINE.finditer(text or ""):
-        words = line[0].lower().split()
-        if len(words) >= min_words:
-            found.append((line.start(), line.end(), xxh3_128_digest(" ".join(words).encode())))
+    lines = [(line.start(), line.end(), line[0].lower().split()) for line in LINE.finditer(text or "")]
+    lines = [(start, end, xxh3_128_digest(" ".join(words).encode()), len(words)) for start, end, words in lines if words]
+    digests = [b"", *(digest for _, _, digest, _ in lines), b""]
+    found, seen = [], set()
+    for number, (start, end, digest, count) in enumerate(lines):
+        around = tuple(digests[number : number + 3])
+        found.append((start, end, digest, count < min_words and around not in seen))
+        seen.add(around)
     return found
 
 
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``(doc_id, start, end, first_doc_id, first_start)`` for every line but the earliest of its kind.
 
+    Short lines that only belong to the form of their own document are left out.
     Rows with a null id or text have none. Equal rows of ``documents`` count
     as one document.
     """
@@ -49,16 +59,17 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
                 rows += [(doc_id, *line) for line in line_digests(text, min_words)]
                 if len(rows) >= UNIT_ROWS:
-                    yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "digest"])
+                    yield pd.DataFrame(rows, columns=UNIT_COLUMNS)
                     rows = []
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "digest"])
+            yield pd.DataFrame(rows, columns=UNIT_COLUMNS)
 
     known = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     # Both uses below read the digests; the texts are hashed once.
-    lines = known.mapInPandas(units, "doc_id long, start int, end int, digest binary").checkpoint()
+    lines = known.mapInPandas(units, "doc_id long, start int, end int, digest binary, own_form boolean").checkpoint()
     place = F.struct("doc_id", "start")
     firsts = lines.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     later = lines.join(firsts.select("digest", "first"), "digest").where(place > F.col("first"))
+    later = later.where("NOT own_form OR first.doc_id < doc_id")
     return later.select(
         "doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")
     ).distinct()
