@@ -137,3 +137,17 @@ def test_short_lines_go_unless_they_shape_their_own_text(spark):
     rows = [(1, "All rights reserved.\nfirst text"), (2, "second text\nall rights  reserved.\nmore"), (3, "la\none\nla\ntwo\nla"), (4, "x\nx\nx\nx\nx"), (5, "la\nfive\nla")]
     found = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {2: "second text\nmore", 4: "x\nx\nx", 5: "five"}
+
+
+def test_a_passage_inside_other_lines_goes(spark):
+    words = lambda name, count: [f"{name}{i}" for i in range(count)]
+    shared, junk = words("shared", 80), "la " * 200
+    texts = {1: words("a", 30) + shared + words("b", 30), 2: words("c", 7) + shared + words("d", 40), 3: words("e", 40) + shared}
+    rows = [(i, f"top{i}\n" + " ".join(text) + f"\nend{i}") for i, text in texts.items()] + [(4, junk)]
+    found = {r["doc_id"]: r for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert set(found) == {2, 3, 4} and 20 <= len(found[4]["text"].split()) < 40
+    for i, own in ((2, words("c", 7) + words("d", 40)), (3, words("e", 40))):
+        left = found[i]["text"].split()
+        assert [w for w in left if not w.startswith("shared")] == [f"top{i}", *own, f"end{i}"]
+        assert len(left) < len(own) + 20 and found[i]["removed"][0]["first_doc_id"] == 1
+        assert "  " not in found[i]["text"] and " \n" not in found[i]["text"]

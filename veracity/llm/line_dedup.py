@@ -1,4 +1,4 @@
-"""Remove lines that already occurred earlier in the corpus.
+"""Remove lines and long passages that already occurred earlier in the corpus.
 
 Every line is normalised (case and white space) and hashed. Per digest, the
 occurrence with the smallest ``(doc_id, start)`` stays; all others are cut out
@@ -7,6 +7,12 @@ where it first occurs, a line of fewer than ``MIN_WORDS`` words may come again
 as a refrain or a list entry. There it goes only if the lines around it are
 repeated with it.
 
+A passage may also recur inside lines that differ as a whole. Long lines are
+therefore cut into pieces of a few words, at places that depend only on the
+words nearby. Each run of pieces with ``PASSAGE_WORDS`` words or more is
+hashed like a line, so a shared passage gives the same digests wherever it
+stands. A few words at its edges can stay.
+
 Only digests and offsets are shuffled to find the repeats. The earliest
 occurrence is a minimum that Spark combines before the shuffle, so a line on
 a third of all pages costs one row per task there.
@@ -15,15 +21,25 @@ a third of all pages costs one row per task there.
 from __future__ import annotations
 
 import re
+from zlib import crc32
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veracity.session import run_dir
+
 MIN_WORDS = 10
+PASSAGE_WORDS = 20
+# A piece ends where a hash of two words is lowest among those of so many places to either side.
+PIECE_REACH = 2
 UNIT_ROWS = 100_000
 UNIT_COLUMNS = ["doc_id", "start", "end", "digest", "own_form"]
+UNIT_TYPES = "doc_id long, start int, end int, digest binary, own_form boolean"
 LINE = re.compile(r"[^\r\n]+")
+WORD = re.compile(r"\S+")
+BLANKS = re.compile(r"[^\S\r\n]*")
 
 
 def line_digests(text: str | None, min_words: int = MIN_WORDS) -> list[tuple[int, int, bytes, bool]]:
@@ -45,10 +61,41 @@ def line_digests(text: str | None, min_words: int = MIN_WORDS) -> list[tuple[int
     return found
 
 
+def piece_ends(words: list[str]) -> list[int]:
+    """Numbers of words after which a piece ends, with 0 and the end of the line."""
+    marks = np.array([crc32(word.encode()) for word in words], np.uint64)
+    marks[1:] += marks[:-1] * np.uint64(31)
+    marks = marks * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(24)
+    padded = np.pad(marks, PIECE_REACH, constant_values=np.iinfo(np.uint64).max)
+    lowest = np.lib.stride_tricks.sliding_window_view(padded, 2 * PIECE_REACH + 1).min(axis=1)
+    return sorted({0, len(words), *(np.flatnonzero(marks == lowest) + 1).tolist()})
+
+
+def passage_digests(text: str | None) -> list[tuple[int, int, bytes, bool]]:
+    """``(start, end, digest, False)`` of every shortest run of pieces with ``PASSAGE_WORDS`` words within a line."""
+    from xxhash import xxh3_128_digest
+
+    found = []
+    for line in LINE.finditer(text or ""):
+        words = line[0].lower().split()
+        if len(words) <= PASSAGE_WORDS:
+            continue
+        places = [word.span() for word in WORD.finditer(text, *line.span())]
+        ends, last = piece_ends(words), 0
+        for first in ends:
+            while last < len(ends) and ends[last] - first < PASSAGE_WORDS:
+                last += 1
+            if last == len(ends):
+                break
+            digest = xxh3_128_digest(" ".join(words[first : ends[last]]).encode())
+            found.append((places[first][0], places[ends[last] - 1][1], digest, False))
+    return found
+
+
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``(doc_id, start, end, first_doc_id, first_start)`` for every line but the earliest of its kind.
+    """``(doc_id, start, end, first_doc_id, first_start)`` for every line or passage but the earliest of its kind.
 
-    Short lines that only belong to the form of their own document are left out.
+    Passages can overlap each other and lie in repeated lines. Short lines that only belong to the form of their own document are left out.
     Rows with a null id or text have none. Equal rows of ``documents`` count
     as one document.
     """
@@ -57,7 +104,7 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                rows += [(doc_id, *line) for line in line_digests(text, min_words)]
+                rows += [(doc_id, *unit) for unit in line_digests(text, min_words) + passage_digests(text)]
                 if len(rows) >= UNIT_ROWS:
                     yield pd.DataFrame(rows, columns=UNIT_COLUMNS)
                     rows = []
@@ -65,39 +112,66 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     known = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     # Both uses below read the digests; the texts are hashed once.
-    lines = known.mapInPandas(units, "doc_id long, start int, end int, digest binary, own_form boolean").checkpoint()
-    place = F.struct("doc_id", "start")
-    firsts = lines.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    later = lines.join(firsts.select("digest", "first"), "digest").where(place > F.col("first"))
-    later = later.where("NOT own_form OR first.doc_id < doc_id")
+    folder = run_dir(documents.sparkSession, "line_digests")
+    known.mapInPandas(units, UNIT_TYPES).write.parquet(f"{folder}/units")
+    found = documents.sparkSession.read.schema(UNIT_TYPES).parquet(f"{folder}/units")
+    place = F.struct("doc_id", "start", "end")
+    firsts = found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("places")).where("places > 1")
+    # In its own document, a passage cannot repeat itself before it has ended.
+    later = found.join(firsts.select("digest", "first"), "digest").where(
+        "first.doc_id < doc_id OR first.doc_id = doc_id AND first.end <= start AND NOT own_form"
+    )
     return later.select(
         "doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")
     ).distinct()
 
 
+def joined_spans(text: str, rows: list[dict]) -> list[dict]:
+    """``rows`` in order, with those that overlap or have only blanks between them joined within each line."""
+    joined = []
+    for row in sorted(rows, key=lambda row: (row["start"], -row["end"])):
+        if joined and row["start"] <= BLANKS.match(text, joined[-1]["end"]).end():
+            joined[-1]["end"] = max(joined[-1]["end"], row["end"])
+        else:
+            joined.append(dict(row))
+    return joined
+
+
 def cut_out(text: str, spans: list[tuple[int, int]]) -> str:
-    """``text`` without the given lines, each with the line break behind it (or before it, at the end)."""
+    """``text`` without the given spans.
+
+    A whole line goes with the line break behind it (or before it, at the
+    end), and a part of a line with the blanks on one side.
+    """
     kept, at = [], 0
     for start, end in sorted(spans):
-        kept.append(text[at:start])
-        at = end + (2 if text[end : end + 2] == "\r\n" else 1)
+        before, after = text[at:start], BLANKS.match(text, end).end()
+        closes = after == len(text) or text[after] in "\r\n"
+        trimmed = before.rstrip(" \t") if closes else before
+        if closes and (trimmed[-1:] in ("\r", "\n") or not trimmed and (at == 0 or text[at - 1] in "\r\n")):
+            after += 2 if text[after : after + 2] == "\r\n" else 1
+        kept.append(trimmed)
+        at = after
     rest = text[at:]
     return "".join(kept) + rest if rest else "".join(kept).rstrip("\r\n")
 
 
 def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The documents that lose a line: ``(doc_id, text, removed)``.
+    """The documents that lose a line or passage: ``(doc_id, text, removed)``.
 
-    ``text`` is what remains. ``removed`` lists the cut lines in order, with
-    their offsets in the original text and the place of the occurrence that
-    stays. All other documents are unchanged and have no row.
+    ``text`` is what remains. ``removed`` lists the cut lines and passages in
+    order, with their offsets in the original text and the place where the
+    occurrence that stays begins. Passages that touch are listed as one, with
+    the place of the first. All other documents are unchanged and have no row.
     """
 
-    @F.pandas_udf("string")
-    def remaining(texts: pd.Series, removed: pd.Series) -> pd.Series:
-        return pd.Series([cut_out(t, [(r["start"], r["end"]) for r in rows]) for t, rows in zip(texts, removed)], dtype=object)
+    @F.pandas_udf("text string, removed array<struct<start:int,end:int,first_doc_id:long,first_start:int>>")
+    def remaining(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
+        spans = [joined_spans(text, rows) for text, rows in zip(texts, removed)]
+        left = [cut_out(text, [(row["start"], row["end"]) for row in rows]) for text, rows in zip(texts, spans)]
+        return pd.DataFrame({"text": pd.Series(left, dtype=object), "removed": pd.Series(spans, dtype=object)})
 
     place = F.struct("start", "end", "first_doc_id", "first_start")
-    removed = repeated_lines(documents, min_words).groupBy("doc_id").agg(F.sort_array(F.collect_list(place)).alias("removed"))
+    removed = repeated_lines(documents, min_words).groupBy("doc_id").agg(F.collect_list(place).alias("removed"))
     changed = documents.select("doc_id", "text").join(removed, "doc_id")
-    return changed.select("doc_id", remaining("text", "removed").alias("text"), "removed")
+    return changed.select("doc_id", remaining("text", "removed").alias("left")).select("doc_id", "left.*")
