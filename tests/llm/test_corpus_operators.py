@@ -34,6 +34,16 @@ def test_languages_of_unseen_texts(spark):
         language_id.fit_language_models(labelled.limit(0))
 
 
+def test_one_wrong_label_does_not_loosen_the_limit():
+    draw, limits = np.random.default_rng(1), []
+    usual = draw.normal(2, 0.1, (60, 1))
+    for odd in (2.0, 14.0):
+        models = language_id.LanguageModels(["aa"])
+        language_id._calibrate(models, np.vstack([usual, [[odd]]]), np.full(61, 500.0), np.zeros(61, int))
+        limits.append(models.limit[0])
+    assert limits[1] < 1.5 * limits[0]
+
+
 def test_probabilities_of_each_context_sum_to_one():
     texts = ["abc abd abc", "bca cab"]
     counts = {lang: np.unique(language_id.letter_runs([t])[0], return_counts=True) for lang, t in zip("xy", texts)}

@@ -31,7 +31,9 @@ SAMPLE_CHARS = 2_000_000
 CALIBRATION_SHARE = 5
 # Letters after which differences between texts outweigh chance within a text.
 STEADY_LETTERS = 400
-# Room above the highest calibration value before a text is rejected.
+# Share of calibration texts that set the rejection limit; the few above it may be mislabelled or junk.
+REJECT_QUANTILE = 0.99
+# Room above that quantile before a text is rejected.
 REJECT_MARGIN = 1.5
 # Characters scored at once.
 BLOCK_CHARS = 1 << 19
@@ -178,7 +180,8 @@ def _calibrate(models: LanguageModels, bits: np.ndarray, letters: np.ndarray, tr
     for k in range(count):
         if (rows := true == k).any():
             models.usual[k] = np.median(bits[rows, k])
-            models.limit[k] = REJECT_MARGIN * max(1.0, ((bits[rows, k] - models.usual[k]) / _spread(letters[rows])).max())
+            excess = (bits[rows, k] - models.usual[k]) / _spread(letters[rows])
+            models.limit[k] = REJECT_MARGIN * max(1.0, np.quantile(excess, REJECT_QUANTILE, method="lower"))
     if len(true):
         losses = {s: -np.log(_posterior(bits, s)[np.arange(len(true)), true] + 1e-9).mean() for s in 2.0 ** np.arange(0, 8)}
         models.sharpness = min(losses, key=losses.get)
