@@ -18,10 +18,15 @@ from veracity.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts that fit no known language, and fill in missing language labels."""
+    """Drop texts that fit no known language, and fill in missing language labels.
+
+    If no document is labelled, no language is known. All texts with a letter
+    then stay, labelled ``und``.
+    """
     ship_library(spark)
-    models = language_id.fit_language_models(docs)
-    found = docs.withColumn("_found", language_id.identified_language(F.col("text"), models)).where("_found.accepted")
+    models = language_id.known_language_models(docs)
+    fits = F.col("_found.accepted") if models.languages else F.col("text").rlike(r"\p{L}")
+    found = docs.withColumn("_found", language_id.identified_language(F.col("text"), models)).where(fits)
     return found.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).drop("_found")
 
 

@@ -192,18 +192,30 @@ def _posterior(bits: np.ndarray, sharpness: float) -> np.ndarray:
     return weights / weights.sum(axis=1, keepdims=True)
 
 
+class NoLabelledText(ValueError):
+    """There is no labelled text to learn a language from."""
+
+
+def known_language_models(labelled: DataFrame) -> LanguageModels:
+    """As ``fit_language_models``, but without labelled text the result knows no language and names none."""
+    try:
+        return fit_language_models(labelled)
+    except NoLabelledText:
+        return LanguageModels([])
+
+
 def fit_language_models(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> LanguageModels:
     """Fit and calibrate models on ``labelled (doc_id, text, lang)``; rows with a null text or lang don't count.
 
     About ``sample_chars`` characters per language are drawn by a hash of the
     row, so the driver holds n-gram counts of a bounded sample however large
-    the table is. Raises ValueError if no labelled text has a letter.
+    the table is. Raises NoLabelledText if no labelled text has a letter.
     """
     rows = labelled.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = rows.groupBy("lang").agg(F.sum(F.length("text")).alias("chars")).where("chars > 0")
     shares = {r["lang"]: min(1.0, sample_chars / r["chars"]) for r in sizes.collect()}
     if not shares:
-        raise ValueError("no labelled text to learn from")
+        raise NoLabelledText("no labelled text to learn from")
     share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col("lang"))
     draw = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1 << 20))
     sample = rows.where(F.length("text") > 0).where(draw < share * (1 << 20))
@@ -219,7 +231,7 @@ def fit_language_models(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -
     counted = sample.where(fold > 0).select("lang", "text").mapInPandas(count, "lang string, gram long, n long")
     table = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     if table.empty:
-        raise ValueError("no labelled text to learn from")
+        raise NoLabelledText("no labelled text to learn from")
     table["gram"] = table["gram"].to_numpy().view(np.uint64)
     table = table.sort_values(["lang", "gram"])
     models = kneser_ney({lang: (t["gram"].to_numpy(), t["n"].to_numpy()) for lang, t in table.groupby("lang")})
@@ -244,10 +256,15 @@ def identified_language(text: Column, models: LanguageModels) -> Column:
     """``(lang_pred, score, accepted, bits_per_letter)`` for ``text``.
 
     ``score`` is the calibrated probability of the language, from 0 to 1. Null
-    texts and texts without a letter give ``und`` with score 0, not accepted.
+    texts and texts without a letter give ``und`` with score 0, not accepted;
+    so do all texts if ``models`` knows no language.
     Equal cross-entropies go to the language that sorts first.
     """
 
+    if not models.languages:
+        none = {"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "accepted": F.lit(False), "bits_per_letter": F.lit(None).cast("double")}
+        return F.struct(*[value.alias(name) for name, value in none.items()])
+
     @F.pandas_udf("lang_pred string, score double, accepted boolean, bits_per_letter double")
     def identify(texts: pd.Series) -> pd.DataFrame:
         bits, letters = models.bits_per_letter([t or "" for t in texts])

@@ -61,7 +61,7 @@ def held_out(doc_id: Column) -> Column:
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document, by models fitted on the labelled documents that are not held out."""
     documents = _prepared(spark, tables_dir)
-    models = language_id.fit_language_models(documents.where(~held_out(F.col("doc_id"))))
+    models = language_id.known_language_models(documents.where(~held_out(F.col("doc_id"))))
     named = documents.select("doc_id", "text").withColumn("found", language_id.identified_language(F.col("text"), models))
     return named.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "found.*")
 
