@@ -80,3 +80,9 @@ def test_visible_text(html):
 def test_broken_and_deep_pages():
     assert visible_text(None) == "" and visible_text("<div>" * 30_000 + "deep") == "deep"
     assert visible_text("<table><td colspan=999999999>a<td colspan=x>b").split() == ["a", "b"]
+
+
+def test_hidden_parts_stay_hidden_at_any_depth():
+    for depth in (10, 250, 20_000):
+        page = "<div>" + "<b>" * depth + "seen<script>var unseen;</script><i hidden>unseen</i><p>more</p></div>last"
+        assert visible_text(page) == "seen\n\nmore\n\nlast"

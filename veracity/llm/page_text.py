@@ -5,12 +5,15 @@ parts), and visibility rules drop what a browser doesn't show. The renderer
 then keeps blocks apart, marks and indents list items, and aligns the cells of
 tables. Navigation, captions and forms stay: all visible text is emitted.
 
-Each page is rendered on its own; there is no shuffle.
+Each page is rendered on its own; there is no shuffle. Elements may nest to any
+depth: the renderer's steps wait on a list instead of Python's call stack.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Generator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -40,8 +43,6 @@ IMPLIED_END = {
 }
 CLOSE_PARAGRAPH = SPACED | frozenset("div article section nav header footer main aside address form fieldset details li".split())
 PARAGRAPH_BARRIERS = frozenset("td th table li button object caption".split())
-# Elements below this depth join the element at it, so broken nesting cannot exhaust the stack.
-MAX_DEPTH = 200
 COLUMN_GAP = "  "
 
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
@@ -68,13 +69,20 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self._open = [self.root]
+        self._open_tags = Counter()
+
+    def _cut(self, at: int) -> None:
+        self._open_tags.subtract(element.tag for element in self._open[at:])
+        del self._open[at:]
 
     def _close(self, tags: set[str] | frozenset[str], barriers: set[str] | frozenset[str]) -> None:
         """Close the innermost open element among ``tags``, with all inside it, and again up to a barrier."""
         for at in range(len(self._open) - 1, 0, -1):
+            if not any(self._open_tags[tag] for tag in tags):
+                return
             tag = self._open[at].tag
             if tag in tags:
-                del self._open[at:]
+                self._cut(at)
             elif tag in barriers:
                 return
 
@@ -87,17 +95,20 @@ class TreeBuilder(HTMLParser):
             self._close({"p"}, PARAGRAPH_BARRIERS)
         element = Element(tag, dict(attrs))
         self._open[-1].children.append(element)
-        if tag not in VOID and len(self._open) < MAX_DEPTH:
+        if tag not in VOID:
             self._open.append(element)
+            self._open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self._open_tags[tag]:
+            return
         barriers = () if tag in ("table", "body", "html") else ("table",) if tag in ("td", "th", "tr") else ("td", "th", "table")
         for at in range(len(self._open) - 1, 0, -1):
             if self._open[at].tag == tag:
-                del self._open[at:]
+                self._cut(at)
                 return
             if self._open[at].tag in barriers:
                 return
@@ -145,7 +156,23 @@ class _Lines:
         return lines
 
 
-def _render(element: Element, out: _Lines, keep_blanks: bool = False) -> None:
+Steps = Generator["Steps", object, object]
+
+
+def _finished(steps: Steps) -> object:
+    """What ``steps`` returns. Each step that it yields is finished first, and its result sent back."""
+    waiting, result = [steps], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(result))
+            result = None
+        except StopIteration as end:
+            waiting.pop()
+            result = end.value
+    return result
+
+
+def _render(element: Element, out: _Lines, keep_blanks: bool = False) -> Steps:
     number = 1
     closed = element.tag == "details" and "open" not in element.attrs
     for child in element.children:
@@ -163,33 +190,37 @@ def _render(element: Element, out: _Lines, keep_blanks: bool = False) -> None:
         if tag in SPACED or tag in LINED:
             edge()
         if tag == "table":
-            out.block(_table(child))
+            out.block((yield _table(child)))
         elif tag == "li":
             mark = f"{number}. " if element.tag == "ol" else "- "
             number += 1
-            own = _rendered(child)
+            own = yield _rendered(child)
             out.block([mark + own[0], *(" " * len(mark) + line if line else "" for line in own[1:])] if own else [])
         else:
-            _render(child, out, keep_blanks or tag in ("pre", "textarea"))
+            yield _render(child, out, keep_blanks or tag in ("pre", "textarea"))
         if tag in SPACED or tag in LINED:
             edge()
 
 
-def _rendered(element: Element) -> list[str]:
+def _rendered(element: Element) -> Steps:
     out = _Lines()
-    _render(element, out)
+    yield _render(element, out)
     return out.result()
 
 
 def _rows(table: Element) -> list[Element]:
-    rows = []
-    for child in table.children:
+    rows, waiting = [], table.children[::-1]
+    while waiting:
+        child = waiting.pop()
         if isinstance(child, Element) and child.visible():
-            rows += [child] if child.tag == "tr" else _rows(child) if child.tag in ("thead", "tbody", "tfoot") else []
+            if child.tag == "tr":
+                rows.append(child)
+            elif child.tag in ("thead", "tbody", "tfoot"):
+                waiting += child.children[::-1]
     return rows
 
 
-def _table(table: Element) -> list[str]:
+def _table(table: Element) -> Steps:
     """Cells of a column start at the same offset; text outside cells comes first."""
     loose = Element("div", {}, [c for c in table.children if isinstance(c, str) or c.tag not in ("tr", "thead", "tbody", "tfoot")])
     grid, widths = [], {}
@@ -200,7 +231,7 @@ def _table(table: Element) -> list[str]:
                 if isinstance(cell, str) and cell.strip():
                     loose.children.append(cell)
                 continue
-            lines, span = _rendered(cell), cell.attrs.get("colspan") or "1"
+            lines, span = (yield _rendered(cell)), cell.attrs.get("colspan") or "1"
             span = min(int(span), _WIDEST_SPAN) if span.isascii() and span.isdigit() and int(span) else 1
             cells.append((column, lines))
             if span == 1:
@@ -212,7 +243,7 @@ def _table(table: Element) -> list[str]:
     for column in range(max((c for cells in grid for c, _ in cells), default=-1) + 1):
         starts[column] = at
         at += widths.get(column, 0) + len(COLUMN_GAP)
-    out = _rendered(loose)
+    out = yield _rendered(loose)
     for cells in grid:
         for line in range(max(len(lines) for _, lines in cells)):
             text = ""
@@ -229,7 +260,7 @@ def visible_text(html: str | None) -> str:
     builder.feed(html or "")
     if not builder.rawdata.startswith("<!--"):  # a comment without an end hides the rest of the page
         builder.close()
-    return "\n".join(_rendered(builder.root))
+    return "\n".join(_finished(_rendered(builder.root)))
 
 
 def page_text(html: Column) -> Column:
