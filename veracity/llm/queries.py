@@ -12,6 +12,7 @@ from veracity.llm import (
     decontamination,
     fingerprints,
     language_id,
+    license_scan,
     line_dedup,
     page_text,
     personal_data,
@@ -141,3 +142,22 @@ def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that repeat lines of earlier ones: what remains of them, and which lines went."""
     return line_dedup.without_repeated_lines(_prepared(spark, tables_dir))
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in each document: places of the base phrases, labels, and how sure the best finding is."""
+    documents = _prepared(spark, tables_dir)
+    scanned = documents.select("doc_id", license_scan.licenses(F.col("text")).alias("scan"))
+    found, base = F.col("scan.found"), F.filter("scan.found", lambda f: f["base"])
+    starts = F.transform(base, lambda f: f["first_word"])
+    labels = lambda rows: F.array_join(F.array_sort(F.array_distinct(F.transform(rows, lambda f: f["label"]))), ",")
+    return scanned.select(
+        "doc_id",
+        F.col("scan.words").alias("n_words"),
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(found).alias("labels"),
+        F.coalesce(F.array_max(F.transform(found, lambda f: f["weight"])), F.lit(0.0)).alias("score"),
+    )
