@@ -35,7 +35,6 @@ def test_token_files_hold_every_text_in_order(spark, monkeypatch):
     monkeypatch.setattr(token_files, "FILE_TEXT_BYTES", 4000)
     tokenizer = (TOKENIZERS / "word_bpe_49k.json").read_text()
     own = Tokenizer.from_str(tokenizer)
-    own.encode_special_tokens = True
     rows = [(100 - 7 * i, text) for i, text in enumerate(TEXTS)] + [(None, "no id")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, ids string")
     files = token_files.write_token_files(docs, tokenizer, tempfile.mkdtemp(prefix="token-files-"), 2)

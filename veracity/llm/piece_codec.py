@@ -4,7 +4,7 @@ The model file is a protocol buffer with the pieces and their scores, and the
 normaliser's settings. From these a tokenizer is rebuilt: normaliser, blank
 marker, unigram scores or ranked merges, and byte fallback. Ids of every
 distinct word are compared with SentencePiece's own; where they differ, the
-latter count and the text is marked.
+text is marked.
 """
 
 from __future__ import annotations
@@ -12,20 +12,21 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from veracity.llm.word_ids import WordIds, cut_ids, id_bytes, slices
+from veracity.llm.word_ids import Words, concatenated, in_groups, slices
 
 BLANK = "▁"
 # New words are encoded in batches of texts of so many words each; both numbers bound a batch's memory.
 WORDS_PER_TEXT = 1000
 TEXTS_PER_BATCH = 8
 # Characters of text that are encoded and handed on at once.
-SLICE_CHARS = 500_000
+SLICE_CHARS = 8_000_000
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
@@ -115,6 +116,28 @@ class PieceModel:
         return made
 
 
+class Coded(NamedTuple):
+    """Ids of some texts in turn and their number in each, and which texts have wrong ids or don't come back."""
+
+    ids: np.ndarray
+    counts: np.ndarray
+    differs: np.ndarray
+    lost: np.ndarray
+
+    @classmethod
+    def of(cls, lists: list[list[int]]) -> Coded:
+        return cls(*concatenated(lists), np.zeros(len(lists), bool), np.zeros(len(lists), bool))
+
+    @classmethod
+    def joined(cls, parts: list[Coded]) -> Coded:
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    def apart(self) -> list[np.ndarray]:
+        """The ids of each text."""
+        ends, ids = np.cumsum(self.counts), self.ids.astype(np.int32)
+        return [ids[start:end] for start, end in zip(ends - self.counts, ends)]
+
+
 class PieceCodec:
     """Encodes and decodes whole texts, with every distinct word's ids checked against SentencePiece."""
 
@@ -124,9 +147,7 @@ class PieceCodec:
         model = PieceModel(content)
         self._tokenizer, self._by_word = model.tokenizer(), model.words_stand_alone()
         self._own = SentencePieceProcessor(model_proto=content)
-        self._words = WordIds(self._checked_words)
         self._opens_word = np.array([piece.startswith(BLANK) for piece, _, _ in model.pieces])
-        self._differing: set[str] = set()
         self._strings = [self._piece_bytes(piece, kind) for piece, _, kind in model.pieces]
         self._opening_blank = model.opening_blank
 
@@ -138,46 +159,47 @@ class PieceCodec:
             return " ⁇ ".encode()
         return b"" if kind == CONTROL else piece.replace(BLANK, " ").encode()
 
-    def _checked(self, texts: list[str]) -> list[list[int]]:
-        ours = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        theirs = self._own.encode(texts, num_threads=1)
-        self._differing.update(text for text, a, b in zip(texts, ours, theirs) if a != b)
-        return theirs
+    def _whole(self, texts: list[str]) -> Coded:
+        """Texts encoded as they are; the tokenizers library spreads a batch over its threads."""
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        differs = np.array([a != b for a, b in zip(found, self._own.encode(texts, num_threads=1))], bool)
+        ids, counts = concatenated(found)
+        lost = np.array([self.decode(np.array(i, int)) != text for i, text in zip(found, texts)], bool)
+        return Coded(ids, counts, differs, lost)
 
-    def _checked_words(self, words: list[str]) -> list[bytes]:
-        """Packed ids of each word, from few texts: only a word's first piece begins with the blank marker."""
-        out = []
+    def _words(self, words: list[str]) -> Coded:
+        """Words from few texts: only a word's first piece begins with the blank marker."""
         groups = [words[at : at + WORDS_PER_TEXT] for at in range(0, len(words), WORDS_PER_TEXT)]
+        found = [Coded.of([])]
         for at in range(0, len(groups), TEXTS_PER_BATCH):
             batch = groups[at : at + TEXTS_PER_BATCH]
-            texts = [" ".join(group) for group in batch]
-            for group, text, ids in zip(batch, texts, self._checked(texts)):
-                ids = np.array(ids)
+            coded = self._whole([" ".join(group) for group in batch])
+            for group, ids, wrong in zip(batch, coded.apart(), coded.differs | coded.lost):
                 starts = np.flatnonzero(self._opens_word[ids])
-                if text in self._differing or len(starts) != len(group):
-                    self._differing.discard(text)
-                    out += map(id_bytes, self._checked(group))
+                if wrong or len(starts) != len(group):
+                    found.append(self._whole(group))
                 else:
-                    out += cut_ids(ids, np.append(starts[1:], len(ids)))
-        return out
+                    none = np.zeros(len(group), bool)
+                    found.append(Coded(ids, np.diff(np.append(starts, len(ids))), none, none))
+        return Coded.joined(found)
 
     def _stands_apart(self, text: str) -> bool:
         """Whether the ids of ``text`` are those of its words in turn."""
-        odd = text[:1] == " " or text[-1:] == " " or "  " in text or BLANK in text or "\0" in text
+        odd = not text or text[:1] == " " or text[-1:] == " " or "  " in text or BLANK in text or "\0" in text
         return self._by_word and not odd
 
-    def encode(self, texts: list[str]) -> list[tuple[bytes, bool]]:
-        """The packed ids of each text, and whether both libraries agree on them."""
-        words = [text.split(" ") if text and self._stands_apart(text) else [] for text in texts]
-        out = []
-        for text, parts, ids in zip(texts, words, self._words(words)):
-            if parts or not text:
-                out.append((ids, not self._differing or self._differing.isdisjoint(parts)))
+    def encode(self, texts: list[str]) -> Coded:
+        """The ids of each text by the rebuilt tokenizer, and where they differ from SentencePiece's or lose text."""
+        found = [Coded.of([])]
+        for by_word, group in in_groups(texts, self._stands_apart):
+            if by_word:
+                words = Words(group, " ")
+                coded = self._words(words.distinct.to_pylist())
+                wrong = [words.per_text(flags) > 0 for flags in (coded.differs, coded.lost)]
+                found.append(Coded(*words.ids(coded.ids, coded.counts), *wrong))
             else:
-                ids = id_bytes(self._checked([text])[0])
-                out.append((ids, text not in self._differing))
-                self._differing.discard(text)
-        return out
+                found.append(self._whole(group))
+        return Coded.joined(found)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that form no character become U+FFFD."""
@@ -187,28 +209,27 @@ class PieceCodec:
 
 @cache
 def piece_codec(content: bytes) -> PieceCodec:
-    """One codec per worker process, which keeps the words that it has seen."""
+    """One codec per worker process."""
     return PieceCodec(content)
 
 
 def encoded_pieces(text: Column, model: bytes) -> Column:
     """``(ids, parity, restored)`` of ``text`` under the model file's content.
 
-    ``parity``: both libraries give these ids. ``restored``: decoding them
-    gives the text back. Null and empty texts have no ids and count as both.
+    ``ids`` come from the tokenizers library. ``parity``: SentencePiece gives
+    the same. ``restored``: decoding them gives the text back. Null and empty
+    texts have no ids and count as both.
     """
 
     @F.pandas_udf("ids array<int>, parity boolean, restored boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = piece_codec(model)
         for batch in batches:
-            texts = [text or "" for text in batch]
+            texts, found = [text or "" for text in batch], [Coded.of([])]
             for part in slices(texts, SLICE_CHARS):
-                rows = []
-                for text, (packed, agreed) in zip(texts[part], codec.encode(texts[part])):
-                    ids = np.frombuffer(packed, "<i4")
-                    rows.append((ids, agreed, codec.decode(ids) == text))
-                yield pd.DataFrame(rows, columns=["ids", "parity", "restored"])
+                found.append(codec.encode(texts[part]))
+            coded = Coded.joined(found)
+            yield pd.DataFrame({"ids": pd.Series(coded.apart(), dtype=object), "parity": ~coded.differs, "restored": ~coded.lost})
 
     return encode(text)
 

@@ -25,18 +25,20 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from veracity.llm import simple8b
 from veracity.llm.ordering import range_number, range_starts
-from veracity.llm.word_ids import ID_BYTES, WordIds, cut_ids, id_bytes, slices
+from veracity.llm.word_ids import ID_BYTES, Words, concatenated, gathered, in_groups, slices
 
 MAGIC = b"TOKIDS01"
 # Text bytes that go into one file.
 FILE_TEXT_BYTES = 16_000_000
 # Characters of text that are encoded and packed at once.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 16_000_000
 # Ids that a reader hands on at once.
 READ_IDS = 1_000_000
 FILES_SCHEMA = "part int, path string, documents long, ids long"
@@ -44,9 +46,11 @@ FILES_SCHEMA = "part int, path string, documents long, ids long"
 # Characters that Python's split() takes for white space and Unicode does not.
 _ODD_SPACES = re.compile("[\x1c-\x1f]")
 _PROBE = "One word, two words: it's 3 o'clock—été!"
+_LETTERS = ["word", "a", "thequickbrownfoxjumpsoverthelazydog", "zyx"]
 # A word of its own between words that are encoded in one call.
 _MARK = "\x01"
 _WORDS_PER_CALL = 1000
+_CALLS_AT_ONCE = 32
 # Punctuation that often follows a word.
 _TAILS = ".,;:!?)%&$"
 
@@ -55,72 +59,102 @@ class TextEncoder:
     """Encodes whole texts with a tokenizer file's content.
 
     If the tokenizer drops white space, texts are encoded by word. If it also
-    parts letters from punctuation, a word's punctuation is encoded once for all words.
+    parts letters from punctuation, each run of letters is encoded once for all
+    the punctuation that follows it.
     """
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
-        self._words = WordIds(self._encode_words)
         self._mark_ids = self._encode([_MARK])[0]
         self._by_word = sum(self._encode(_PROBE.split()), []) == self._encode([_PROBE.replace(" ", " \n ")])[0]
         parted, joined = self._encode(["word", *_TAILS]), self._encode([f"word{tail}" for tail in _TAILS])
         self._parts_tails = joined == [parted[0] + tail for tail in parted[1:]]
+        # Lower-case ASCII letters pass the tokenizer's own preparation unchanged, so its model can take them directly.
+        self._plain = Tokenizer.from_str(tokenizer_json)
+        self._plain.normalizer, self._plain.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.WhitespaceSplit()
+        if self._encode(_LETTERS, self._plain) != self._encode(_LETTERS):
+            self._plain = self._tokenizer
+        self._ignores_case = self._encode([word.upper() for word in _LETTERS]) == self._encode(_LETTERS)
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab()
         self._closes_word = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix:
             self._closes_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str], tokenizer=None) -> list[list[int]]:
+        return [e.ids for e in (tokenizer or self._tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Packed ids of each word."""
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and the number of ids of each."""
         if not self._parts_tails:
-            return self._encode_marked(words)
-        stems = [stem if (stem := word.rstrip(_TAILS)).isalpha() else "" for word in words]
-        tails = [word[len(stem) :] for word, stem in zip(words, stems)]
-        letters, others = list({*stems} - {""}), list({*tails} - {""})
-        known = {"": b"", **dict(zip(others, self._encode_marked(others)))}
-        letter_ids = dict(zip(letters, self._encode_letters(letters)), **{"": b""})
-        return [letter_ids[stem] + known[tail] for stem, tail in zip(stems, tails)]
-
-    def _encode_letters(self, words: list[str]) -> list[bytes]:
-        """Packed ids of words of letters, from few calls: the ids that close a word cut the result."""
-        out = []
+            return self._encode_marked(words.to_pylist())
+        # Words fall into letters and a tail. The ids of each distinct part are looked up by number.
+        stems = pc.utf8_rtrim(words, _TAILS)
+        stems = pc.if_else(pc.utf8_is_alpha(stems), stems, "")
+        tail_numbers, tails = np.zeros(len(words), np.int64), {"": 0}
+        with_tail = np.flatnonzero(pc.not_equal(pc.binary_length(words), pc.binary_length(stems)))
+        parts = zip(words.take(pa.array(with_tail)).to_pylist(), stems.take(pa.array(with_tail)).to_pylist())
+        tail_numbers[with_tail] = [tails.setdefault(word[len(stem) :], len(tails)) for word, stem in parts]
+        if self._ignores_case:
+            stems = pc.if_else(pc.string_is_ascii(stems), pc.ascii_lower(stems), stems)
+        stems = stems.dictionary_encode()
+        plain = pc.and_(pc.string_is_ascii(stems.dictionary), pc.ascii_is_lower(stems.dictionary))
+        found = [
+            self._encode_letters(stems.dictionary.filter(plain).to_pylist(), self._plain),
+            self._encode_letters(stems.dictionary.filter(pc.invert(plain)).to_pylist()),
+            self._encode_marked(list(tails)),
+        ]
+        ids, counts = (np.concatenate(column) for column in zip(*found))
+        place = np.empty(len(plain), np.int64)
+        place[np.argsort(~np.asarray(plain), kind="stable")] = np.arange(len(plain))
+        wanted = np.column_stack((place[stems.indices], tail_numbers + len(plain))).ravel()
+        return gathered(ids, counts, wanted), counts[wanted].reshape(-1, 2).sum(axis=1)
+
+    def _encode_letters(self, words: list[str], tokenizer=None) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encode_words``, for words of letters, from few calls: the ids that close a word cut the result."""
+        found = [(np.zeros(0, np.uint32), np.zeros(0, np.int64))]
         calls = [words[i : i + _WORDS_PER_CALL] for i in range(0, len(words), _WORDS_PER_CALL)]
-        for call, ids in zip(calls, self._encode([" ".join(call) for call in calls])):
-            ids = np.array(ids)
-            ends = np.flatnonzero(self._closes_word[ids]) + 1
-            # Every word closes at least once, so equal numbers mean that each closes once.
-            out += cut_ids(ids, ends) if len(ends) == len(call) else self._encode_marked(call)
-        return out
-
-    def _encode_marked(self, words: list[str]) -> list[bytes]:
-        """Packed ids of any words, from few calls: words are joined by a mark and its id cuts the result."""
+        for at in range(0, len(calls), _CALLS_AT_ONCE):
+            some = calls[at : at + _CALLS_AT_ONCE]
+            for call, ids in zip(some, self._encode([" ".join(call) for call in some], tokenizer)):
+                ids = np.array(ids, np.uint32)
+                ends = np.flatnonzero(self._closes_word[ids]) + 1
+                # Every word closes at least once, so equal numbers mean that each closes once.
+                known = len(ends) == len(call) and "" not in call
+                found.append((ids, np.diff(ends, prepend=0)) if known else self._encode_marked(call))
+        ids, counts = zip(*found)
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def _encode_marked(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encode_words``, for any words, from few calls: words are joined by a mark and its id cuts the result."""
         if len(self._mark_ids) != 1 or any(_MARK in word for word in words):
-            return [id_bytes(ids) for ids in self._encode(words)]
-        out = []
-        calls = [words[i : i + _WORDS_PER_CALL] for i in range(0, len(words), _WORDS_PER_CALL)]
-        for ids in self._encode([f" {_MARK} ".join([*call, ""]) for call in calls]):
-            ids = np.array(ids)
+            return concatenated(self._encode(words))
+        found = [(np.zeros(0, np.uint32), np.zeros(0, np.int64))]
+        for at in range(0, len(words), _WORDS_PER_CALL):
+            ids = np.array(self._encode([f" {_MARK} ".join([*words[at : at + _WORDS_PER_CALL], ""])])[0], np.uint32)
             marks = np.flatnonzero(ids == self._mark_ids[0])
-            out += cut_ids(np.delete(ids, marks), marks - np.arange(len(marks)))
-        return out
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The packed ids of each text."""
-        apart = [self._by_word and not _ODD_SPACES.search(text) for text in texts]
-        by_word = iter(self._words([text.split() for text, is_apart in zip(texts, apart) if is_apart]))
-        return [next(by_word) if is_apart else id_bytes(self._encode([text])[0]) for text, is_apart in zip(texts, apart)]
+            found.append((np.delete(ids, marks), np.diff(marks, prepend=-1) - 1))
+        ids, counts = zip(*found)
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in turn, and the number of ids of each."""
+        found = []
+        for by_word, group in in_groups(texts, lambda text: self._by_word and not _ODD_SPACES.search(text)):
+            if by_word:
+                words = Words(group)
+                found.append(words.ids(*self._encode_words(words.distinct)))
+            else:
+                found.append(concatenated(self._encode(group)))
+        ids, counts = zip(*found)
+        return np.concatenate(ids), np.concatenate(counts)
 
 
 @cache
 def text_encoder(tokenizer_json: str) -> TextEncoder:
-    """One encoder per worker process, which keeps the words that it has seen."""
+    """One encoder per worker process."""
     return TextEncoder(tokenizer_json)
 
 
@@ -159,24 +193,22 @@ def encoded(documents: DataFrame, tokenizer_json: str, end_id: int | None) -> Da
     """``(doc_id, packed, count)``: each text's ids, closed by ``end_id``, in Simple-8b words."""
 
     def encode(frames):
-        encoder, end = text_encoder(tokenizer_json), b"" if end_id is None else id_bytes([end_id])
+        encoder = text_encoder(tokenizer_json)
         for frame in frames:
             texts = [text or "" for text in frame["text"]]
             for part in slices(texts, SLICE_CHARS):
+                ids, counts = encoder(texts[part])
+                if end_id is not None:
+                    ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
+                words, lengths = simple8b.pack(ids, counts)
+                cuts = np.cumsum(lengths)
+                packed = [words[a:b].tobytes() for a, b in zip(cuts - lengths, cuts)]
                 doc_ids = [None if pd.isna(doc_id) else int(doc_id) for doc_id in frame["doc_id"][part]]
-                yield _packed(doc_ids, [ids + end for ids in encoder(texts[part])])
+                yield pd.DataFrame({"doc_id": pd.array(doc_ids, "Int64"), "packed": packed, "count": counts})
 
     return documents.select("doc_id", "text").mapInPandas(encode, "doc_id long, packed binary, count long")
 
 
-def _packed(doc_ids: list[int | None], ids: list[bytes]) -> pd.DataFrame:
-    counts = np.array([len(i) // ID_BYTES for i in ids])
-    words, lengths = simple8b.pack(np.frombuffer(b"".join(ids), "<u4"), counts)
-    cuts = np.cumsum(lengths)
-    packed = [words[a:b].tobytes() for a, b in zip(cuts - lengths, cuts)]
-    return pd.DataFrame({"doc_id": pd.array(doc_ids, "Int64"), "packed": packed, "count": counts})
-
-
 def write_token_files(documents: DataFrame, tokenizer_json: str, folder: str, end_id: int | None = None) -> DataFrame:
     """Encode ``documents (doc_id, text)`` into token files under ``folder``; returns the list of files.
 

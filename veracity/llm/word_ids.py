@@ -1,19 +1,21 @@
 """Token ids of whole texts from ids of their distinct words.
 
 Natural text repeats its words. Where a tokenizer never joins characters across
-white space, a text's ids are those of its words in turn, so each worker
-encodes a word once and looks it up afterwards.
+white space, a text's ids are those of its words in turn. A batch of texts is
+split into words at once, each distinct word is encoded once, and the ids of
+all texts are gathered from these. Nothing is kept from one batch to the next,
+so memory depends on the size of a batch only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, filterfalse
+from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# Words kept by a worker; it starts anew when they are exceeded.
-WORDS_KEPT = 500_000
 ID_BYTES = 4
 
 
@@ -22,12 +24,6 @@ def id_bytes(ids: Iterable[int]) -> bytes:
     return np.asarray(ids, "<u4").tobytes()
 
 
-def cut_ids(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
-    """The bytes of consecutive runs of ``ids``, each given by where it ends."""
-    packed, cuts = id_bytes(ids), (ID_BYTES * ends).tolist()
-    return [packed[start:end] for start, end in zip([0, *cuts], cuts)]
-
-
 def slices(texts: Sequence[str], chars: int) -> Iterator[slice]:
     """Consecutive parts of ``texts`` that end once they hold ``chars`` characters."""
     start = size = 0
@@ -38,18 +34,45 @@ def slices(texts: Sequence[str], chars: int) -> Iterator[slice]:
             start, size = end, 0
 
 
-class WordIds:
-    """Encodes texts by word, with ``encode(words)`` returning the packed ids of each word."""
+def concatenated(lists: Iterable[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of ``lists`` in turn, and the number of ids of each."""
+    lists = [np.asarray(ids, np.uint32) for ids in lists]
+    return np.concatenate([np.zeros(0, np.uint32), *lists]), np.array([len(ids) for ids in lists], np.int64)
+
+
+def gathered(ids: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The runs of ``ids`` (``counts`` ids each) that ``wanted`` numbers, one after another."""
+    sizes = counts[wanted]
+    ends = np.cumsum(sizes)
+    shift = (np.cumsum(counts) - counts)[wanted] - (ends - sizes)
+    return ids[np.repeat(shift, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
+class Words:
+    """The words of some texts: ``distinct`` ones, and ``numbers`` of those that follow each other.
+
+    Texts are split at ``blank``, or at runs of any white space without it.
+    Empty words can occur.
+    """
+
+    def __init__(self, texts: list[str], blank: str | None = None):
+        column = pa.array(texts, pa.large_string())
+        parts = pc.split_pattern(column, blank) if blank else pc.utf8_split_whitespace(column)
+        coded = parts.flatten().dictionary_encode()
+        self.distinct: pa.Array = coded.dictionary
+        self.numbers = coded.indices.to_numpy()
+        self._ends = parts.offsets.to_numpy()
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """Sums over each text of ``values``, which has one number per distinct word."""
+        return np.diff(np.concatenate(([0], np.cumsum(values[self.numbers], dtype=np.int64)))[self._ends])
+
+    def ids(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts and their number in each, from those of the distinct words."""
+        return gathered(ids, counts, self.numbers), self.per_text(counts)
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self._encode = encode
-        self._known: dict[str, bytes] = {}
 
-    def __call__(self, texts: list[list[str]]) -> list[bytes]:
-        """The ids of each text, given as its list of words; words new to all texts are encoded together."""
-        missing = set(filterfalse(self._known.__contains__, chain.from_iterable(texts)))
-        if len(self._known) + len(missing) > WORDS_KEPT:
-            self._known, missing = {}, set().union(*texts)
-        missing = list(missing)
-        self._known.update(zip(missing, self._encode(missing)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in texts]
+def in_groups(texts: list[str], is_plain: Callable[[str], bool]) -> Iterator[tuple[bool, list[str]]]:
+    """Neighbouring texts for which ``is_plain`` says the same, with what it says."""
+    for plain, group in groupby(texts, is_plain):
+        yield plain, list(group)
