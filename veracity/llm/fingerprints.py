@@ -1,8 +1,8 @@
 """Order-free fingerprints of texts that can be updated and compared.
 
 A text is a multiset of paragraph pieces (paragraphs, cut at sentence ends).
-Each piece hashes to a vector of ``WORDS`` words, and the fingerprint is the sum
-of these vectors modulo 2^60. Hence:
+Each piece gives a vector of ``WORDS`` words, each hashed with a seed of its own,
+and the fingerprint is the sum of these vectors modulo 2^60. Hence:
 
 * the order of the pieces doesn't matter, and equal texts have equal fingerprints;
 * adding or removing a piece adds or subtracts its vector;
@@ -45,8 +45,8 @@ def fingerprint(text: Column) -> Column:
 
 
 def _summed(hashes: Column) -> Column:
-    def word(number: Column) -> Column:
-        lanes = lambda h: F.call_function("shiftright", h, number).bitwiseAND(F.lit(_LOWEST_BITS))
+    def word(seed: Column) -> Column:
+        lanes = lambda h: F.xxhash64(seed, h).bitwiseAND(F.lit(_LOWEST_BITS))
         total = F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total + lanes(h))
         return total.bitwiseAND(F.lit(_WORD))
 

@@ -6,15 +6,18 @@ word shingles. Two fingerprints are linked when they differ in at most
 
 Fingerprints that close also agree in most of their eight bytes: ``k``
 differing bits touch at most ``k`` bytes, so at least ``8 - k`` byte
-positions match. An inverted index on byte positions finds such pairs. Its
-posting lists are keyed by ``8 - k`` positions and their values at once, so
-two fingerprints meet only if their tally of shared positional bytes reaches
-that minimum; postings of single bytes would hold 1/256 of the corpus each.
+positions match. An inverted index on byte positions finds such pairs. The
+shared positional bytes of each pair in a posting list are counted, pairs below
+that minimum are dropped, and the bits of the others are compared.
+
+Postings of single bytes would hold 1/256 of the corpus each. The bytes are
+therefore taken in ``k + 2`` groups of neighbours. At most ``k`` groups can
+differ, so any close pair shares two whole groups, and posting lists are keyed
+by the values of two groups at once.
 
 * Equal fingerprints collapse into one row before anything is compared, with
   map-side aggregation, so a text with any number of copies costs one row.
-* Members of one posting list differ only in the remaining ``k`` bytes, which
-  bounds a list at 65,536 members for two bits.
+* A posting has 32 bits of key for two differing bits, so lists stay short.
 * A list yields a spanning forest of its verified links, at most one row per
   member, never all pairs. Components stay the same.
 """
@@ -76,24 +79,30 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
 
 
 def posting_keys(fingerprint: Column, max_distance: int) -> Column:
-    """One struct ``(positions, shared, rest)`` for each choice of ``8 - max_distance`` byte positions.
+    """One struct ``(positions, shared)`` for each choice of two groups of byte positions.
 
-    ``positions`` numbers the choice, ``shared`` is the fingerprint with the
-    other bytes cleared, and ``rest`` is the fingerprint itself.
+    ``positions`` numbers the choice, and ``shared`` is the fingerprint with all other bytes cleared.
     """
+    groups = np.array_split(np.arange(BYTES), max_distance + 2)
     postings = []
-    for number, kept in enumerate(combinations(range(BYTES), BYTES - max_distance)):
-        mask = reduce(lambda bits, position: bits | 0xFF << 8 * position, kept, 0)
+    for number, kept in enumerate(combinations(groups, 2)):
+        mask = reduce(lambda bits, position: bits | 0xFF << 8 * int(position), np.concatenate(kept), 0)
         signed = mask - (1 << 64) if mask >> 63 else mask
         postings.append(F.struct(F.lit(number).alias("positions"), fingerprint.bitwiseAND(F.lit(signed)).alias("shared")))
     return F.array(*postings)
 
 
+def shared_bytes(differing: np.ndarray) -> np.ndarray:
+    """How many byte positions agree, for the differing bits of each pair."""
+    return (differing.view(np.uint8).reshape(-1, BYTES) == 0).sum(axis=1)
+
+
 def spanning_links(members: np.ndarray, max_distance: int) -> list[tuple[int, int]]:
     """A spanning forest of the members that differ in at most ``max_distance`` bits.
 
     Breadth-first: each newly reached member is compared with those not yet
-    reached, so memory stays linear in the list.
+    reached, so memory stays linear in the list. Pairs that share fewer than
+    ``8 - max_distance`` positional bytes are dropped by their tally.
     """
     left = np.sort(members.view(np.uint64))
     links = []
@@ -101,7 +110,9 @@ def spanning_links(members: np.ndarray, max_distance: int) -> list[tuple[int, in
         reached, left = [left[0]], left[1:]
         while reached and len(left):
             at = reached.pop()
-            near = np.bitwise_count(left ^ at) <= max_distance
+            differing = left ^ at
+            near = shared_bytes(differing) >= BYTES - max_distance
+            near[near] = np.bitwise_count(differing[near]) <= max_distance
             new = left[near]
             links += [(int(at), int(x)) for x in new]
             reached += list(new)
