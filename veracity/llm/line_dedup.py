@@ -31,11 +31,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veracity.llm.word_ids import text_slices
+
 PASSAGE_WORDS = 20
 # A piece ends where a hash of two words is lowest among those of so many places to either side.
 PIECE_REACH = 2
 # Text bytes that are hashed at once.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 # The bitmap of repeated digests has 2^27 bits (16 MB), in parts that tasks fill on their own.
 BITMAP_BITS, BITMAP_PARTS_BITS = 27, 6
 UNIT_TYPES = "doc_id long, version long, start int, end int, digest long, check long, repeats_form boolean"
@@ -168,13 +170,8 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array],
     """The columns before the text, and the texts, in parts of about ``SLICE_BYTES``."""
     for batch in batches:
         *ids, texts = batch.columns
-        texts = texts.cast(pa.large_string())
-        sizes = np.cumsum(np.asarray(pc.binary_length(texts))) // SLICE_BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
-        for start, end in zip(cuts, cuts[1:]):
-            if end > start:
-                # A copy without the bytes of the other texts.
-                yield [column[start:end] for column in ids], pa.concat_arrays([texts[start:end], pa.array([], pa.large_string())])
+        for start, part in text_slices(texts, SLICE_BYTES):
+            yield [column[start : start + len(part)] for column in ids], part
 
 
 def _repeated_digests(documents: DataFrame) -> np.ndarray:

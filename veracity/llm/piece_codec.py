@@ -16,17 +16,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from veracity.llm.word_ids import Words, concatenated, in_groups, slices
+from veracity.llm.word_ids import Words, concatenated, in_groups, text_slices
 
 BLANK = "▁"
 # New words are encoded in batches of texts of so many words each; both numbers bound a batch's memory.
 WORDS_PER_TEXT = 1000
 TEXTS_PER_BATCH = 8
-# Characters of text that are encoded and handed on at once.
-SLICE_CHARS = 8_000_000
+# Text bytes that are encoded at once.
+SLICE_BYTES = 3_000_000
+# In such texts, ids are not those of the words in turn: blanks at an end or side by side, their marker, or nothing at all.
+BLANKS_COUNT = f"^$|^ | $|  |{BLANK}|\\x00"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
@@ -134,8 +138,14 @@ class Coded(NamedTuple):
 
     def apart(self) -> list[np.ndarray]:
         """The ids of each text."""
-        ends, ids = np.cumsum(self.counts), self.ids.astype(np.int32)
-        return [ids[start:end] for start, end in zip(ends - self.counts, ends)]
+        ends = np.cumsum(self.counts)
+        return [self.ids[start:end] for start, end in zip(ends - self.counts, ends)]
+
+    def as_rows(self) -> pa.Array:
+        """A struct ``(ids, parity, restored)`` for each text."""
+        bounds = np.concatenate(([0], np.cumsum(self.counts))).astype(np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(self.ids.view(np.int32)))
+        return pa.StructArray.from_arrays([ids, pa.array(~self.differs), pa.array(~self.lost)], ["ids", "parity", "restored"])
 
 
 class PieceCodec:
@@ -183,22 +193,17 @@ class PieceCodec:
                     found.append(Coded(ids, np.diff(np.append(starts, len(ids))), none, none))
         return Coded.joined(found)
 
-    def _stands_apart(self, text: str) -> bool:
-        """Whether the ids of ``text`` are those of its words in turn."""
-        odd = not text or text[:1] == " " or text[-1:] == " " or "  " in text or BLANK in text or "\0" in text
-        return self._by_word and not odd
-
-    def encode(self, texts: list[str]) -> Coded:
+    def encode(self, texts: pa.Array) -> Coded:
         """The ids of each text by the rebuilt tokenizer, and where they differ from SentencePiece's or lose text."""
         found = [Coded.of([])]
-        for by_word, group in in_groups(texts, self._stands_apart):
-            if by_word:
+        for whole, group in in_groups(texts, pc.match_substring_regex(texts, BLANKS_COUNT)):
+            if self._by_word and not whole:
                 words = Words(group, " ")
                 coded = self._words(words.distinct.to_pylist())
                 wrong = [words.per_text(flags) > 0 for flags in (coded.differs, coded.lost)]
                 found.append(Coded(*words.ids(coded.ids, coded.counts), *wrong))
             else:
-                found.append(self._whole(group))
+                found.append(self._whole(group.to_pylist()))
         return Coded.joined(found)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -221,15 +226,12 @@ def encoded_pieces(text: Column, model: bytes) -> Column:
     texts have no ids and count as both.
     """
 
-    @F.pandas_udf("ids array<int>, parity boolean, restored boolean")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids array<int>, parity boolean, restored boolean")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = piece_codec(model)
         for batch in batches:
-            texts, found = [text or "" for text in batch], [Coded.of([])]
-            for part in slices(texts, SLICE_CHARS):
-                found.append(codec.encode(texts[part]))
-            coded = Coded.joined(found)
-            yield pd.DataFrame({"ids": pd.Series(coded.apart(), dtype=object), "parity": ~coded.differs, "restored": ~coded.lost})
+            parts = [codec.encode(texts).as_rows() for _, texts in text_slices(batch, SLICE_BYTES)]
+            yield pa.concat_arrays([Coded.of([]).as_rows(), *parts])
 
     return encode(text)
 

@@ -32,19 +32,19 @@ from pyspark.sql import functions as F
 
 from veracity.llm import simple8b
 from veracity.llm.ordering import range_number, range_starts
-from veracity.llm.word_ids import ID_BYTES, Words, concatenated, gathered, in_groups, slices
+from veracity.llm.word_ids import ID_BYTES, Words, concatenated, gathered, in_groups, text_slices
 
 MAGIC = b"TOKIDS01"
 # Text bytes that go into one file.
 FILE_TEXT_BYTES = 16_000_000
-# Characters of text that are encoded and packed at once.
-SLICE_CHARS = 16_000_000
+# Text bytes that are encoded and packed at once.
+SLICE_BYTES = 4_000_000
 # Ids that a reader hands on at once.
 READ_IDS = 1_000_000
 FILES_SCHEMA = "part int, path string, documents long, ids long"
 
 # Characters that Python's split() takes for white space and Unicode does not.
-_ODD_SPACES = re.compile("[\x1c-\x1f]")
+_ODD_SPACES = "[\x1c-\x1f]"
 _PROBE = "One word, two words: it's 3 o'clock—été!"
 _LETTERS = ["word", "a", "thequickbrownfoxjumpsoverthelazydog", "zyx"]
 # A word of its own between words that are encoded in one call.
@@ -139,15 +139,15 @@ class TextEncoder:
         ids, counts = zip(*found)
         return np.concatenate(ids), np.concatenate(counts)
 
-    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in turn, and the number of ids of each."""
-        found = []
-        for by_word, group in in_groups(texts, lambda text: self._by_word and not _ODD_SPACES.search(text)):
-            if by_word:
+        found = [concatenated([])]
+        for whole, group in in_groups(texts, pc.match_substring_regex(texts, _ODD_SPACES)):
+            if self._by_word and not whole:
                 words = Words(group)
                 found.append(words.ids(*self._encode_words(words.distinct)))
             else:
-                found.append(concatenated(self._encode(group)))
+                found.append(concatenated(self._encode(group.to_pylist())))
         ids, counts = zip(*found)
         return np.concatenate(ids), np.concatenate(counts)
 
@@ -192,21 +192,21 @@ def parse_file(content: bytes) -> Iterator[tuple[int | None, np.ndarray]]:
 def encoded(documents: DataFrame, tokenizer_json: str, end_id: int | None) -> DataFrame:
     """``(doc_id, packed, count)``: each text's ids, closed by ``end_id``, in Simple-8b words."""
 
-    def encode(frames):
+    def encode(batches):
         encoder = text_encoder(tokenizer_json)
-        for frame in frames:
-            texts = [text or "" for text in frame["text"]]
-            for part in slices(texts, SLICE_CHARS):
-                ids, counts = encoder(texts[part])
+        for batch in batches:
+            for start, texts in text_slices(batch.column(1), SLICE_BYTES):
+                ids, counts = encoder(texts)
                 if end_id is not None:
                     ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
                 words, lengths = simple8b.pack(ids, counts)
-                cuts = np.cumsum(lengths)
-                packed = [words[a:b].tobytes() for a, b in zip(cuts - lengths, cuts)]
-                doc_ids = [None if pd.isna(doc_id) else int(doc_id) for doc_id in frame["doc_id"][part]]
-                yield pd.DataFrame({"doc_id": pd.array(doc_ids, "Int64"), "packed": packed, "count": counts})
+                bounds = np.concatenate(([0], 8 * np.cumsum(lengths))).astype(np.int32)
+                packed = pa.BinaryArray.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds), pa.py_buffer(words)])
+                doc_ids = batch.column(0)[start : start + len(texts)]
+                yield pa.RecordBatch.from_arrays([doc_ids, packed, pa.array(counts)], ["doc_id", "packed", "count"])
 
-    return documents.select("doc_id", "text").mapInPandas(encode, "doc_id long, packed binary, count long")
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(encode, "doc_id long, packed binary, count long")
 
 
 def write_token_files(documents: DataFrame, tokenizer_json: str, folder: str, end_id: int | None = None) -> DataFrame:

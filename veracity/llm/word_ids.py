@@ -9,8 +9,7 @@ so memory depends on the size of a batch only.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +18,15 @@ import pyarrow.compute as pc
 ID_BYTES = 4
 
 
-def id_bytes(ids: Iterable[int]) -> bytes:
-    """Ids as little-endian unsigned 32-bit integers."""
-    return np.asarray(ids, "<u4").tobytes()
-
-
-def slices(texts: Sequence[str], chars: int) -> Iterator[slice]:
-    """Consecutive parts of ``texts`` that end once they hold ``chars`` characters."""
-    start = size = 0
-    for end, text in enumerate(texts, 1):
-        size += len(text)
-        if size >= chars or end == len(texts):
-            yield slice(start, end)
-            start, size = end, 0
+def text_slices(texts: pa.Array, size: int) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive parts of ``texts`` of about ``size`` bytes, with the number of texts before each."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    reached = np.cumsum(pc.binary_length(texts)) // size
+    cuts = [0, *(np.flatnonzero(np.diff(reached)) + 1).tolist(), len(texts)]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            # A copy without the bytes of the other texts.
+            yield start, pa.concat_arrays([texts[start:end], pa.array([], pa.large_string())])
 
 
 def concatenated(lists: Iterable[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -55,13 +50,12 @@ class Words:
     Empty words can occur.
     """
 
-    def __init__(self, texts: list[str], blank: str | None = None):
-        column = pa.array(texts, pa.large_string())
-        parts = pc.split_pattern(column, blank) if blank else pc.utf8_split_whitespace(column)
+    def __init__(self, texts: pa.Array, blank: str | None = None):
+        parts = pc.split_pattern(texts, blank) if blank else pc.utf8_split_whitespace(texts)
         coded = parts.flatten().dictionary_encode()
         self.distinct: pa.Array = coded.dictionary
         self.numbers = coded.indices.to_numpy()
-        self._ends = parts.offsets.to_numpy()
+        self._ends = parts.offsets.to_numpy() - parts.offsets[0].as_py() if len(parts) else np.zeros(1, int)
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """Sums over each text of ``values``, which has one number per distinct word."""
@@ -72,7 +66,10 @@ class Words:
         return gathered(ids, counts, self.numbers), self.per_text(counts)
 
 
-def in_groups(texts: list[str], is_plain: Callable[[str], bool]) -> Iterator[tuple[bool, list[str]]]:
-    """Neighbouring texts for which ``is_plain`` says the same, with what it says."""
-    for plain, group in groupby(texts, is_plain):
-        yield plain, list(group)
+def in_groups(texts: pa.Array, marks: pa.Array) -> Iterator[tuple[bool, pa.Array]]:
+    """Neighbouring texts that have the same mark, with that mark."""
+    marks = np.asarray(marks, bool)
+    cuts = [0, *(np.flatnonzero(marks[1:] != marks[:-1]) + 1).tolist(), len(texts)]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield bool(marks[start]), texts[start:end]
