@@ -1,7 +1,8 @@
 """Linear models: L2 logistic regression fits and margin-based scoring.
 
-Scoring a sparse TF-IDF model is a join of term counts with the model's
-(term, idf, coef) table followed by one aggregation per document:
+A model whose terms fit in memory scores each row where it lies
+(``margins_in_place``). For larger ones, scoring is a join of term counts with
+the model's (term, idf, coef) table followed by one aggregation per document:
 
     margin = sum(tf * idf * coef) / sqrt(sum((tf * idf)^2)) + intercept
 
@@ -15,13 +16,67 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.ml.common import _py2java
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veracity.functions.labels import decode_label
 from veracity.functions.scores import margin_confidence, margin_prediction
 
 
+# Terms that every executor can hold: some 100 MB with their weights.
+TERMS_IN_MEMORY = 1_000_000
+
+
+def count_vectorizer(spark: SparkSession, terms: Sequence[str], input_col: str, output_col: str) -> CountVectorizerModel:
+    """A ``CountVectorizerModel`` over ``terms`` (feature i is terms[i]).
+
+    ``CountVectorizerModel.from_vocabulary`` sends the terms to the JVM one
+    gateway call each, which takes seconds for a 100,000-term vocabulary.
+    Terms never hold a line feed, so they go over as one joined string and
+    are split into the Java array on the JVM side.
+    """
+    if any("\n" in t for t in terms):
+        return CountVectorizerModel.from_vocabulary(list(terms), inputCol=input_col, outputCol=output_col)
+    jvm = spark.sparkContext._jvm
+    java_terms = jvm.java.util.regex.Pattern.compile("\n").split("\n".join(terms))
+    model = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(java_terms))
+    return model.setInputCol(input_col).setOutputCol(output_col)
+
+
+def linear_model(spark: SparkSession, weights: Sequence[float], intercept: float) -> LogisticRegressionModel:
+    """A binary model with the given weights, as if it had been fitted."""
+    jvm = spark.sparkContext._jvm
+    made = jvm.org.apache.spark.ml.classification.LogisticRegressionModel("linear_model", _py2java(spark.sparkContext, Vectors.dense(weights)), float(intercept))
+    return LogisticRegressionModel(made)
+
+
+def margins_in_place(
+    docs: DataFrame,
+    terms_col: str,
+    terms: Sequence[str],
+    weights: Sequence[float],
+    intercept: float,
+    scale: Sequence[float] | None = None,
+    norm: float = 2.0,
+) -> DataFrame:
+    """``docs`` with the ``margin`` of each row's ``terms_col``; no row moves.
+
+    Counts of known terms are multiplied by ``scale``, divided by their
+    ``norm`` and weighed. Rows without known terms get the intercept.
+    """
+    spark = docs.sparkSession
+    vectors = count_vectorizer(spark, terms, terms_col, "_counts").transform(docs)
+    if scale is not None:
+        vectors = ElementwiseProduct(scalingVec=Vectors.dense(scale), inputCol="_counts", outputCol="_scaled").transform(vectors)
+    normed = Normalizer(p=norm, inputCol="_counts" if scale is None else "_scaled", outputCol="_features").transform(vectors)
+    model = linear_model(spark, weights, intercept).setFeaturesCol("_features").setRawPredictionCol("_raw").setProbabilityCol("").setPredictionCol("")
+    return model.transform(normed).withColumn("margin", vector_to_array("_raw")[1]).select(*docs.columns, "margin")
+
+
 def sparse_margins(
     docs: DataFrame,
     counts: DataFrame,

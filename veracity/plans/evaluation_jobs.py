@@ -7,6 +7,8 @@ from those counts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,16 +16,15 @@ from veracity.functions.labels import decode_label, null_markers_to_null
 from veracity.functions.scores import logits_argmax as argmax_col
 from veracity.functions.scores import margin_confidence, margin_prediction, softmax_top_probability
 from veracity.operators import metrics as mx
-from veracity.operators.ranking import collapse_copies
 from veracity.plans.corpus_jobs import prepare_labeled_posts_tables, prepare_news_corpus_tables
-from veracity.plans.news import DOC_KEYS, article_labels, distinct_articles, news_corpus
+from veracity.plans.news import DOC_KEYS, article_labels, article_rows, news_corpus
 from veracity.plans.scoring import (
     GLOVE_MODEL,
     TFIDF_MODEL,
-    embedding_margins,
+    by_model,
+    published_margins,
     published_model,
     tfidf_margins,
-    word_vectors,
 )
 from veracity.session import cut_lineage, run_dir
 from veracity.sources import model_tables as mt
@@ -96,41 +97,33 @@ def metrics_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scored_articles(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct articles with ``copies`` and their published TF-IDF margin on cleaned text."""
-    model = published_model(spark, tables_dir, TFIDF_MODEL)
-    docs = distinct_articles(news_corpus(spark, tables_dir, keep=keep))
-    return tfidf_margins(docs, KEYS, model)
-
-
-def _glove_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = published_model(spark, tables_dir, GLOVE_MODEL)
-    docs = distinct_articles(news_corpus(spark, tables_dir))
-    return embedding_margins(docs, KEYS, model, word_vectors(spark, tables_dir))
+    """Every corpus row without its text, with its margin and prediction under the published TF-IDF model."""
+    corpus = news_corpus(spark, tables_dir, keep=keep)
+    scored = tfidf_margins(corpus, published_model(spark, tables_dir, TFIDF_MODEL)).drop("text")
+    return scored.withColumn("prediction", margin_prediction("margin"))
 
 
 def accuracy_by_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, correct predictions and accuracy of the TF-IDF model per subject (as stored) and class."""
-    scored = _scored_articles(spark, tables_dir, keep=("subject",)).withColumn("prediction", margin_prediction("margin"))
+    scored = _scored_articles(spark, tables_dir, keep=("subject",))
     grouped = scored.groupBy(null_markers_to_null("subject").alias("subject"), "label").agg(
-        F.sum("copies").cast("long").alias("rows"),
-        F.sum(F.when(F.col("prediction") == F.col("label"), F.col("copies")).otherwise(0)).cast("long").alias("correct"),
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("prediction") == F.col("label")).alias("correct")
     )
     return grouped.withColumn("accuracy", F.col("correct") / F.col("rows"))
 
 
 def misclassified_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Articles the TF-IDF model gets wrong, with margin and confidence."""
-    scored = _scored_articles(spark, tables_dir).withColumn("prediction", margin_prediction("margin"))
-    return scored.where(F.col("prediction") != F.col("label")).select(
-        "article_id", "label", "prediction", "margin", margin_confidence("margin").alias("score")
-    )
+    """Articles the TF-IDF model gets wrong, with margin and confidence; copies of an article count once."""
+    wrong = _scored_articles(spark, tables_dir).where("prediction <> label").dropDuplicates(KEYS)
+    return wrong.select("article_id", "label", "prediction", "margin", margin_confidence("margin").alias("score"))
 
 
 def model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles per (TF-IDF prediction, word-vector prediction) pair and their share."""
-    tf = _scored_articles(spark, tables_dir).select(*KEYS, margin_prediction("margin").alias("tfidf_prediction"))
-    gl = _glove_articles(spark, tables_dir).select(*KEYS, margin_prediction("margin").alias("glove_prediction"))
-    pairs = tf.join(gl, KEYS).groupBy("tfidf_prediction", "glove_prediction").agg(F.count(F.lit(1)).alias("articles"))
+    scored = published_margins(spark, tables_dir, news_corpus(spark, tables_dir))[0]
+    predicted = {"tfidf_prediction": TFIDF_MODEL, "glove_prediction": GLOVE_MODEL}
+    articles = scored.select(*KEYS, *[margin_prediction(model).alias(name) for name, model in predicted.items()]).dropDuplicates(KEYS)
+    pairs = articles.groupBy(*predicted).agg(F.count(F.lit(1)).alias("articles"))
     grid = spark.range(4).select((F.col("id") / 2).cast("int").alias("tfidf_prediction"), (F.col("id") % 2).cast("int").alias("glove_prediction"))
     filled = grid.join(pairs, ["tfidf_prediction", "glove_prediction"], "left").withColumn(
         "articles", F.coalesce(F.col("articles"), F.lit(0)).cast("long")
@@ -140,17 +133,10 @@ def model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filled.withColumn("share", F.coalesce(F.try_divide(F.col("articles").cast("double"), total), F.lit(0.0)))
 
 
-def _model_predictions(spark: SparkSession, tables_dir: str, docs: DataFrame, keys: list[str]) -> list[DataFrame]:
-    """Predictions ``(model, label, prediction, copies)`` of each published model that exists."""
-    out = []
-    tf_model = published_model(spark, tables_dir, TFIDF_MODEL)
-    if tf_model is not None:
-        out.append(tfidf_margins(docs, keys, tf_model).select(F.lit(TFIDF_MODEL).alias("model"), "label", margin_prediction("margin").alias("prediction"), "copies"))
-    gl_model = published_model(spark, tables_dir, GLOVE_MODEL)
-    if gl_model is not None and table_exists(spark, tables_dir, "word_vectors"):
-        margins = embedding_margins(docs, keys, gl_model, word_vectors(spark, tables_dir))
-        out.append(margins.select(F.lit(GLOVE_MODEL).alias("model"), "label", margin_prediction("margin").alias("prediction"), "copies"))
-    return out
+def _published_predictions(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame | None:
+    """``(model, label, prediction)`` of each published model that exists; None without any."""
+    scored, names = published_margins(spark, tables_dir, docs)
+    return by_model(scored, names, ["label"]).select("model", "label", margin_prediction("margin").alias("prediction")) if names else None
 
 
 def compare_models_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -159,19 +145,17 @@ def compare_models_run(spark: SparkSession, tables_dir: str, out_dir: str | None
     Models without tables are skipped. Writes one summary JSON keyed by model.
     """
     out_dir = out_dir or run_dir(spark, "compare_models")
-    docs = distinct_articles(news_corpus(spark, tables_dir))
-    preds = _model_predictions(spark, tables_dir, docs, KEYS)
+    found = _published_predictions(spark, tables_dir, news_corpus(spark, tables_dir))
+    counts = [] if found is None else [mx.confusion_counts(found, ["model"])]
     if table_exists(spark, tables_dir, "encoder_logits"):
-        enc = logits_argmax(spark, tables_dir).join(docs.select(*KEYS, "copies"), "article_id")
-        preds.append(enc.select(F.col("run_id").alias("model"), "label", "prediction", "copies"))
-    if not preds:
+        rows = article_rows(spark, tables_dir).groupBy("article_id", "label").agg(F.count(F.lit(1)).alias("copies"))
+        logged = logits_argmax(spark, tables_dir).withColumnRenamed("run_id", "model").join(rows, "article_id")
+        counts.append(mx.confusion_counts(logged, ["model"], weight_col="copies"))
+    if not counts:
         raise ValueError("no model tables found")
-    union = preds[0]
-    for p in preds[1:]:
-        union = union.unionByName(p)
-    counts = cut_lineage(mx.confusion_counts(union, ["model"], weight_col="copies"))
-    sinks.write_metrics_summary(mx.metrics_document(counts, ["model"]), f"{out_dir}/summary", "model")
-    report = mx.classification_report(counts, ["model"], with_accuracy=True)
+    gathered = cut_lineage(reduce(DataFrame.unionByName, counts))
+    sinks.write_metrics_summary(mx.metrics_document(gathered, ["model"]), f"{out_dir}/summary", "model")
+    report = mx.classification_report(gathered, ["model"], with_accuracy=True)
     return report.select("model", "class", "precision", "recall", "f1", "support", "accuracy")
 
 
@@ -183,11 +167,7 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluate_labeled_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published models evaluated on every prepared labelled post, per model and class."""
     prepared = prepare_labeled_posts_tables(spark, tables_dir)
-    docs = collapse_copies(prepared.corpus.select("post_id", "text", "label"), ["post_id"], "copies")
-    union = None
-    for p in _model_predictions(spark, tables_dir, docs, ["post_id"]):
-        union = p if union is None else union.unionByName(p)
-    counts = mx.confusion_counts(union, ["model"], weight_col="copies")
+    counts = mx.confusion_counts(_published_predictions(spark, tables_dir, prepared.corpus.select("text", "label")), ["model"])
     report = mx.classification_report(counts, ["model"], with_accuracy=True)
     return report.select("model", "class", "precision", "recall", "f1", "support", "accuracy")
 
@@ -198,7 +178,7 @@ def evaluate_splits_run(spark: SparkSession, tables_dir: str, out_dir: str | Non
     prepared = prepare_news_corpus_tables(spark, tables_dir, out_dir)
     held = prepared.corpus.where(F.col("split").isin("val", "test"))
     model = published_model(spark, tables_dir, TFIDF_MODEL)
-    scored = tfidf_margins(held, ["split", "doc_id"], model).withColumn("prediction", margin_prediction("margin"))
+    scored = tfidf_margins(held, model).withColumn("prediction", margin_prediction("margin"))
     counts = mx.confusion_counts(scored, ["split"])
     return mx.split_report(counts, ["split"]).select(
         "split", "class", "class_name", "precision", "recall", "f1", "support", "accuracy", "macro_f1", "weighted_f1"

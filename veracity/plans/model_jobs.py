@@ -52,9 +52,9 @@ def evaluate_saved(spark: SparkSession, models_dir: str, docs: DataFrame, vector
         if not path_exists(spark, path):
             continue
         if name == TFIDF_MODEL:
-            scored = tfidf_margins(docs, ["doc_id"], mt.load_model(spark, path))
+            scored = tfidf_margins(docs, mt.load_model(spark, path))
         else:
-            scored = embedding_margins(docs, ["doc_id"], mt.load_model(spark, path, vectors.name, vectors.dim), vectors)
+            scored = embedding_margins(docs, mt.load_model(spark, path, vectors.name, vectors.dim), vectors)
         columns = ["doc_id", "label", "margin", "prediction", "label_name", "score"]
         with_predictions(scored).select(*columns).write.parquet(f"{out_dir}/predictions/model={name}")
     if not path_exists(spark, f"{out_dir}/predictions"):
@@ -136,7 +136,7 @@ def retrain_with_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
     added, test = parts.where("split = 'train'").select("text", "label"), parts.where("split = 'test'").select("request_id", "text", "label")
     retrained = fit_tfidf_classifier(news_corpus(spark, tables_dir).select("text", "label").unionByName(added), **EXACT_FIT)
     retrained.save(f"{out_dir}/model")
-    old = with_predictions(tfidf_margins(test, ["request_id"], published_model(spark, tables_dir, TFIDF_MODEL)))
+    old = with_predictions(tfidf_margins(test, published_model(spark, tables_dir, TFIDF_MODEL)))
     scored = old.select(F.lit("published").alias("model"), "label", "prediction").unionByName(
         retrained.score(test).select(F.lit("retrained").alias("model"), "label", "prediction")
     )

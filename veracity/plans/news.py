@@ -42,8 +42,12 @@ def distinct_articles(corpus: DataFrame, keys: Sequence[str] = DOC_KEYS) -> Data
     return collapse_copies(corpus, list(keys), "copies")
 
 
-def article_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(article_id, label)`` once per article id, read from the id columns only."""
+def article_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(article_id, label)`` of every article row, read from the id columns only."""
     fake, real = article_tables(spark, tables_dir)
-    ids = fake.select("article_id", F.lit(FAKE).alias("label")).unionByName(real.select("article_id", F.lit(REAL).alias("label")))
-    return ids.dropDuplicates(["article_id", "label"])
+    return fake.select("article_id", F.lit(FAKE).alias("label")).unionByName(real.select("article_id", F.lit(REAL).alias("label")))
+
+
+def article_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(article_id, label)`` once per article id."""
+    return article_rows(spark, tables_dir).dropDuplicates(["article_id", "label"])

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from veracity.operators import embeddings as emb
 from veracity.operators import tfidf
-from veracity.operators.linear import sparse_margins, with_predictions
-from veracity.session import run_dir
+from veracity.operators.linear import TERMS_IN_MEMORY, margins_in_place, sparse_margins, with_predictions
+from veracity.session import cut_lineage, run_dir
 from veracity.sources import model_tables as mt
 from veracity.sources.tables import read_table, table_exists
 from veracity.sources.word_vectors import WordVectors, word_vector_scan
@@ -38,24 +38,66 @@ def word_vectors(spark: SparkSession, tables_dir: str, dim: int = VECTOR_DIM) ->
     return word_vector_scan(spark, table_path(tables_dir, "word_vectors"), dim, VECTOR_SET)
 
 
-def tfidf_margins(docs: DataFrame, doc_cols: Sequence[str], model: mt.LinearModelTables, text_col: str = "text", clean: bool = True) -> DataFrame:
-    """``docs`` with the TF-IDF model's ``margin``; ``docs`` has one row per document."""
-    with_terms = tfidf.with_terms(docs.select(*doc_cols, text_col), text_col, clean=clean)
-    counts = tfidf.term_counts(with_terms, doc_cols)
-    # The model table is capped by its vocabulary size, known from its metadata.
-    return sparse_margins(docs, counts, model.term_weights(), doc_cols, model.intercept())
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, written so that it stays the same."""
+    return cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
 
 
-def embedding_margins(docs: DataFrame, doc_cols: Sequence[str], model: mt.LinearModelTables, vectors: WordVectors, text_col: str = "text") -> DataFrame:
-    """``docs`` with the vector model's ``margin`` on mean word vectors of the cleaned text."""
+def tfidf_margins(docs: DataFrame, model: mt.LinearModelTables, text_col: str = "text") -> DataFrame:
+    """``docs`` with the ``margin`` of each row's cleaned text under a TF-IDF model.
+
+    Rows are scored where they lie unless the vocabulary is too large for every executor.
+    """
+    if model.n_features <= TERMS_IN_MEMORY:
+        # A term without idf has no weight; one without coefficient counts for the norm only.
+        known = model.term_weights().where("term IS NOT NULL AND idf IS NOT NULL")
+        rows = known.select("term", "idf", F.coalesce("coef", F.lit(0.0))).orderBy("term").collect()
+        terms, idf, coef = zip(*rows) if rows else ([""], [0.0], [0.0])
+        with_terms = tfidf.with_terms(docs, text_col, "_terms")
+        return margins_in_place(with_terms, "_terms", terms, coef, model.intercept(), idf).drop("_terms")
+    docs = _numbered(docs)
+    counts = tfidf.term_counts(tfidf.with_terms(docs.select("_row", text_col), text_col), ["_row"])
+    return sparse_margins(docs, counts, model.term_weights(), ["_row"], model.intercept()).drop("_row")
+
+
+def embedding_margins(docs: DataFrame, model: mt.LinearModelTables, vectors: WordVectors, text_col: str = "text") -> DataFrame:
+    """``docs`` with the ``margin`` of the mean word vector of each row's cleaned text.
+
+    The mean of vectors times the weights is the mean of each word's product,
+    so a word needs one number. Rows are scored where they lie unless there are too many words for every executor.
+    """
     if model.vector_dim is not None and model.vector_dim != vectors.dim:
         raise ValueError(f"model {model.model} expects dimension {model.vector_dim}, vectors have {vectors.dim}")
     if model.vector_set is not None and model.vector_set != vectors.name:
         raise ValueError(f"model {model.model} expects vector set {model.vector_set!r}, not {vectors.name!r}")
-    tokens = emb.with_word_tokens(docs.select(*doc_cols, text_col), text_col)
-    counts = emb.word_counts(tokens, doc_cols)
     word_scores = emb.word_margins(vectors.vectors, model.dense_weights(), vectors.dim)
-    return emb.embedding_margins(docs, counts, word_scores, doc_cols, model.intercept())
+    if vectors.vectors.count() <= TERMS_IN_MEMORY:
+        words, margins = zip(*word_scores.orderBy("word").collect()) if word_scores.take(1) else ([""], [0.0])
+        return margins_in_place(emb.with_word_tokens(docs, text_col, "_words"), "_words", words, margins, model.intercept(), norm=1.0).drop("_words")
+    docs = _numbered(docs)
+    counts = emb.word_counts(emb.with_word_tokens(docs.select("_row", text_col), text_col), ["_row"])
+    return emb.embedding_margins(docs, counts, word_scores, ["_row"], model.intercept()).drop("_row")
+
+
+def published_margins(spark: SparkSession, tables_dir: str, docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``docs`` with one margin column per published linear model that exists, and the models' names.
+
+    All models read a text in the same pass.
+    """
+    names = []
+    tfidf_model, glove_model = (published_model(spark, tables_dir, name) for name in (TFIDF_MODEL, GLOVE_MODEL))
+    if tfidf_model is not None:
+        docs, names = tfidf_margins(docs, tfidf_model).withColumnRenamed("margin", TFIDF_MODEL), [*names, TFIDF_MODEL]
+    if glove_model is not None and table_exists(spark, tables_dir, "word_vectors"):
+        vectors = word_vectors(spark, tables_dir)
+        docs, names = embedding_margins(docs, glove_model, vectors).withColumnRenamed("margin", GLOVE_MODEL), [*names, GLOVE_MODEL]
+    return docs, names
+
+
+def by_model(scored: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """``keep``, ``model`` and ``margin``: one row per row of ``scored`` and model."""
+    pairs = [F.struct(F.lit(name).alias("model"), F.col(name).alias("margin")) for name in names]
+    return scored.select(*keep, F.inline(F.array(*pairs)))
 
 
 def first_arrival() -> F.Column:
@@ -104,7 +146,7 @@ def vocabulary_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _tfidf_scored_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = published_model(spark, tables_dir, TFIDF_MODEL)
     docs = distinct_requests(spark, tables_dir).select("request_id", "text")
-    return with_predictions(tfidf_margins(docs, ["request_id"], model))
+    return with_predictions(tfidf_margins(docs, model))
 
 
 def linear_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,11 +190,11 @@ def score_request_table(
     norm = requests.withColumn("model_norm", normalized_model("model"))
     cols = ["request_id", "client_id", "text", "sent_at"]
     tf_docs = norm.where(F.col("model_norm") == "tfidf").select(*cols)
-    parts = [with_predictions(tfidf_margins(tf_docs, ["request_id"], tfidf_model)).withColumn("model", F.lit("tfidf"))]
+    parts = [with_predictions(tfidf_margins(tf_docs, tfidf_model)).withColumn("model", F.lit("tfidf"))]
     served = ["tfidf"]
     if glove_model is not None and vectors is not None:
         gl_docs = norm.where(F.col("model_norm") == "glove").select(*cols)
-        parts.append(with_predictions(embedding_margins(gl_docs, ["request_id"], glove_model, vectors)).withColumn("model", F.lit("glove")))
+        parts.append(with_predictions(embedding_margins(gl_docs, glove_model, vectors)).withColumn("model", F.lit("glove")))
         served.append("glove")
     out = ["request_id", "client_id", "model", "prediction", "label_name", "score", "sent_at"]
     scored = parts[0].select(*out)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import ElementwiseProduct, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from veracity.operators import metrics as mx
 from veracity.operators import tfidf
-from veracity.operators.linear import fit_logistic_regression
+from veracity.operators.linear import count_vectorizer, fit_logistic_regression
 from veracity.plans.corpus_jobs import prepare_news_corpus_tables
 from veracity.plans.news import DOC_KEYS, distinct_articles, news_corpus
 from veracity.plans.scoring import TFIDF_MODEL, published_model
@@ -49,22 +49,6 @@ def vocabulary_top_k(spark: SparkSession, tables_dir: str, max_features: int = t
     return tfidf.vocabulary_top_k(document_frequency(spark, tables_dir), max_features).select("term", "term_id", "df", "cf")
 
 
-def count_vectorizer(spark: SparkSession, terms: list[str], input_col: str, output_col: str) -> CountVectorizerModel:
-    """A ``CountVectorizerModel`` over ``terms`` (feature i is terms[i]).
-
-    ``CountVectorizerModel.from_vocabulary`` sends the terms to the JVM one
-    gateway call each, which takes seconds for a 100,000-term vocabulary.
-    Terms never hold a line feed, so they go over as one joined string and
-    are split into the Java array on the JVM side.
-    """
-    if any("\n" in t for t in terms):
-        return CountVectorizerModel.from_vocabulary(terms, inputCol=input_col, outputCol=output_col)
-    jvm = spark.sparkContext._jvm
-    java_terms = jvm.java.util.regex.Pattern.compile("\n").split("\n".join(terms))
-    model = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(java_terms))
-    return model.setInputCol(input_col).setOutputCol(output_col)
-
-
 @dataclass
 class FittedVocabulary:
     """A vocabulary with idf, fitted on a set of documents of known size."""
@@ -154,7 +138,10 @@ EXACT_FIT = {"max_iter": 2000, "tol": 1e-12}
 
 def fit_tfidf_classifier(docs: DataFrame, C: float = DEFAULT_C, **fit_options) -> TfidfClassifier:
     """Fit TF-IDF and L2 logistic regression on every row of ``docs (text, label)``."""
-    terms = tfidf.with_terms(docs.select("text", "label")).drop("text")
+    # The vocabulary and the vectors both read the terms, so texts are cleaned and split once.
+    folder = run_dir(docs.sparkSession, "train_terms")
+    tfidf.with_terms(docs.select("text", "label")).drop("text").write.parquet(folder)
+    terms = docs.sparkSession.read.parquet(folder)
     vocab = fit_vocabulary(terms)
     train = vocab.transform(terms).select("features", "label")
     return TfidfClassifier(vocab, fit_logistic_regression(train, C=C, n_examples=float(vocab.n_docs), **fit_options))
