@@ -67,6 +67,10 @@ PAGES = {
     "<title>t</title><div hidden>x</div><p style='display:none'>y</p><script>'</p>'</script>z": "z",
     "<pre> a\n  b</pre>x &amp; y<br>z": " a\n  b\n\nx & y\nz",
     "a<b <c> <!-- no": "a",
+    "<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d</table>": "a  b\n   c\nd",
+    "<table><tr><td>x<td rowspan=0 colspan=2>y<tr><td>zz<td>w</table>": "x   y\nzz      w",
+    "<div style='visibility:hidden'>no<p style='visibility: visible'>yes</p>no</div>": "yes",
+    "<ol start=3><li>a<li value=7>b<li>c</ol>": "3. a\n7. b\n8. c",
     "": "",
 }
 

@@ -46,8 +46,16 @@ PARAGRAPH_BARRIERS = frozenset("td th table li button object caption".split())
 COLUMN_GAP = "  "
 
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
-_INVISIBLE_STYLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.IGNORECASE)
-_WIDEST_SPAN = 100
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
+# The largest spans that HTML allows.
+_WIDEST_SPAN, _TALLEST_SPAN = 1000, 65_534
+
+
+def _number(value: str | None, default: int) -> int:
+    """An attribute's whole number; ``default`` where it holds none."""
+    found = re.match(r"\s*([+-]?[0-9]{1,9})", value or "")
+    return int(found[1]) if found else default
 
 
 @dataclass
@@ -55,11 +63,13 @@ class Element:
     tag: str
     attrs: dict[str, str | None] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
+    # Whether its own text shows; elements inside a hidden one can be visible again.
+    shown: bool = True
 
-    def visible(self) -> bool:
+    def displayed(self) -> bool:
         if self.tag in HIDDEN or "hidden" in self.attrs:
             return False
-        return not _INVISIBLE_STYLE.search(self.attrs.get("style") or "")
+        return not _NOT_DISPLAYED.search(self.attrs.get("style") or "")
 
 
 class TreeBuilder(HTMLParser):
@@ -93,7 +103,9 @@ class TreeBuilder(HTMLParser):
             self._close(*IMPLIED_END[tag])
         if tag in CLOSE_PARAGRAPH:
             self._close({"p"}, PARAGRAPH_BARRIERS)
-        element = Element(tag, dict(attrs))
+        element = Element(tag, dict(attrs), shown=self._open[-1].shown)
+        if visibility := _VISIBILITY.findall(element.attrs.get("style") or ""):
+            element.shown = visibility[-1].lower() == "visible"
         self._open[-1].children.append(element)
         if tag not in VOID:
             self._open.append(element)
@@ -173,15 +185,15 @@ def _finished(steps: Steps) -> object:
 
 
 def _render(element: Element, out: _Lines, keep_blanks: bool = False) -> Steps:
-    number = 1
+    number = _number(element.attrs.get("start"), 1)
     closed = element.tag == "details" and "open" not in element.attrs
     for child in element.children:
         if isinstance(child, str):
-            if not closed:
+            if not closed and element.shown:
                 out.text(child, keep_blanks)
             continue
         tag = child.tag
-        if not child.visible() or closed and tag != "summary":
+        if not child.displayed() or closed and tag != "summary":
             continue
         if tag == "br":
             out.lines.append("")
@@ -192,6 +204,7 @@ def _render(element: Element, out: _Lines, keep_blanks: bool = False) -> Steps:
         if tag == "table":
             out.block((yield _table(child)))
         elif tag == "li":
+            number = _number(child.attrs.get("value"), number)
             mark = f"{number}. " if element.tag == "ol" else "- "
             number += 1
             own = yield _rendered(child)
@@ -212,7 +225,7 @@ def _rows(table: Element) -> list[Element]:
     rows, waiting = [], table.children[::-1]
     while waiting:
         child = waiting.pop()
-        if isinstance(child, Element) and child.visible():
+        if isinstance(child, Element) and child.displayed():
             if child.tag == "tr":
                 rows.append(child)
             elif child.tag in ("thead", "tbody", "tfoot"):
@@ -223,20 +236,31 @@ def _rows(table: Element) -> list[Element]:
 def _table(table: Element) -> Steps:
     """Cells of a column start at the same offset; text outside cells comes first."""
     loose = Element("div", {}, [c for c in table.children if isinstance(c, str) or c.tag not in ("tr", "thead", "tbody", "tfoot")])
+    loose.shown = table.shown
     grid, widths = [], {}
+    # For how many more rows a cell from above fills each column.
+    filled: dict[int, int] = {}
     for row in _rows(table):
-        cells, column = [], 0
+        cells, column, reaching = [], 0, {}
         for cell in row.children:
-            if isinstance(cell, str) or not cell.visible():
-                if isinstance(cell, str) and cell.strip():
+            if isinstance(cell, str) or not cell.displayed():
+                if isinstance(cell, str) and cell.strip() and row.shown:
                     loose.children.append(cell)
                 continue
-            lines, span = (yield _rendered(cell)), cell.attrs.get("colspan") or "1"
-            span = min(int(span), _WIDEST_SPAN) if span.isascii() and span.isdigit() and int(span) else 1
+            while column in filled:
+                column += 1
+            lines = yield _rendered(cell)
+            span = min(max(1, _number(cell.attrs.get("colspan"), 1)), _WIDEST_SPAN)
+            height = _number(cell.attrs.get("rowspan"), 1)
+            # A span of 0 rows reaches to the end.
+            height = _TALLEST_SPAN if height == 0 else min(max(1, height), _TALLEST_SPAN)
             cells.append((column, lines))
             if span == 1:
                 widths[column] = max(widths.get(column, 0), *map(len, lines), 0)
+            if height > 1:
+                reaching |= dict.fromkeys(range(column, column + span), height)
             column += span
+        filled = {column: rows - 1 for column, rows in (filled | reaching).items() if rows > 1}
         if cells:
             grid.append(cells)
     starts, at = {}, 0

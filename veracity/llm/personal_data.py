@@ -207,9 +207,17 @@ class SpanClassifier:
         return score >= math.log(ACCEPT / (1 - ACCEPT))
 
 
+def _apart(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``others``."""
+    return F.filter(spans, lambda a: ~F.exists(others, lambda b: (a["start"] < b["end"]) & (b["start"] < a["end"])))
+
+
 def fit_span_classifier(documents: DataFrame) -> SpanClassifier:
     """Estimate labeler reliabilities over all texts and train the span classifier on the result."""
-    spans = documents.select(F.explode(F.concat(*[proposed(F.col("text"), kind) for kind in KINDS])).alias("span"))
+    base, added = (F.concat(*[proposed(F.col("text"), kind) for kind in kinds]) for kinds in (BASE_KINDS, ADDED_KINDS))
+    # Parts of a base span are no evidence on other kinds.
+    joint = F.transform(F.array(F.struct(base.alias("base"), added.alias("added"))), lambda p: F.concat(p["base"], _apart(p["added"], F.filter(p["base"], well_formed))))
+    spans = documents.select(F.explode(F.flatten(joint)).alias("span"))
     ballots = spans.select("span.kind", *[vote.alias(name) for name, vote in votes(F.col("span")).items()])
     counts = {tuple(row[:-1]): row[-1] for row in ballots.groupBy("kind", *LABELERS).count().collect()}
     if not counts:
@@ -236,7 +244,7 @@ def personal_spans(text: Column, classifier: SpanClassifier) -> Column:
     rank = F.create_map(*[F.lit(x) for pair in ranks.items() for x in pair])
 
     def merged(parts: Column) -> Column:
-        free = F.filter(parts["added"], lambda a: ~F.exists(parts["base"], lambda b: (a["start"] < b["end"]) & (b["start"] < a["end"])))
+        free = _apart(parts["added"], parts["base"])
         keyed = F.transform(
             F.concat(parts["base"], free),
             lambda s: F.struct(s["start"].alias("start"), F.element_at(rank, s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")),
