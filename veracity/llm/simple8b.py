@@ -17,6 +17,33 @@ WIDTHS = np.array([32, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 PAYLOAD = 60
 
 
+def _selectors(values: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """For a word that begins at each value, the selector that holds most values; 0 for an escape."""
+    # Level n fits the width of selector n + 1. Blocks are kept apart by values that fit any word.
+    level = np.zeros(len(values), np.uint8)
+    small = values.astype(np.uint32) if int(values.max()) >> 32 == 0 else values
+    for width in WIDTHS[1:].tolist():
+        if int(small.max()) >> width:
+            level += small >= small.dtype.type(1 << width)
+    place = np.arange(len(values)) + COUNTS.max() * block
+    spaced = np.zeros(place[-1] + 1 + COUNTS.max(), np.uint8)
+    spaced[place] = level
+    # The highest level among the next 1, 2, 4, ... values gives that among any number of them.
+    highest = [spaced]
+    while 2 << len(highest) - 1 <= COUNTS.max():
+        step = 1 << len(highest) - 1
+        highest.append(np.maximum(highest[-1][:-step], highest[-1][step:]))
+    found = np.full(place[-1] + 1, len(COUNTS) - 1, np.uint8)
+    for s in range(len(COUNTS) - 2, 0, -1):
+        power = int(COUNTS[s]).bit_length() - 1
+        rest = int(COUNTS[s]) - (1 << power)
+        window = np.maximum(highest[power][: len(found)], highest[power][rest : rest + len(found)])
+        found[window < s] = s
+    chosen = found[place].astype(np.int64)
+    chosen[level == len(COUNTS) - 1] = 0
+    return chosen
+
+
 def pack(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pack consecutive blocks of ``lengths`` values; returns the words and the number of words of each block."""
     values = np.asarray(values, np.uint64)
@@ -24,24 +51,12 @@ def pack(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarra
     if not len(values):
         return np.zeros(0, np.uint64), np.zeros(len(lengths), np.int64)
     block_end = np.repeat(ends, lengths)
-    selector = np.full(len(values), len(COUNTS) - 1)
-    rest = np.arange(len(values))
-    largest = int(values.max())
-    for s in range(len(COUNTS) - 2, 0, -1):
-        if not largest >> int(WIDTHS[s]):
-            selector[rest] = s
-            continue
-        wide = np.concatenate(([0], np.cumsum(values >> np.uint64(WIDTHS[s]) > 0, dtype=np.int32)))
-        rest = rest[wide[np.minimum(rest + COUNTS[s], block_end[rest])] == wide[rest]]
-        if not len(rest):
-            break
-        selector[rest] = s
-    escaped = values >> np.uint64(PAYLOAD) > 0
-    selector[escaped] = 0
+    selector = _selectors(values, np.repeat(np.arange(len(ends)), lengths))
     steps = np.minimum(COUNTS[selector], block_end - np.arange(len(values))).tolist()
-    starts, at = [], 0
-    while at < len(steps):
-        starts.append(at)
+    starts, at, end = [], 0, len(steps)
+    add = starts.append
+    while at < end:
+        add(at)
         at += steps[at]
     starts = np.array(starts)
     padded = np.concatenate((values, np.zeros(COUNTS.max(), np.uint64)))

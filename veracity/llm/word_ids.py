@@ -39,8 +39,10 @@ def gathered(ids: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndar
     """The runs of ``ids`` (``counts`` ids each) that ``wanted`` numbers, one after another."""
     sizes = counts[wanted]
     ends = np.cumsum(sizes)
-    shift = (np.cumsum(counts) - counts)[wanted] - (ends - sizes)
-    return ids[np.repeat(shift, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+    total = int(ends[-1]) if len(ends) else 0
+    places = np.int32 if max(total, len(ids)) < 1 << 31 else np.int64
+    shift = ((np.cumsum(counts) - counts)[wanted] - (ends - sizes)).astype(places)
+    return ids[np.repeat(shift, sizes) + np.arange(total, dtype=places)]
 
 
 class Words:
