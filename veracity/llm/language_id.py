@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veracity.llm.word_ids import give_back_memory
+
 ORDER = 4
 # Bits of a letter's hash; four letters fill one 64-bit n-gram hash.
 LETTER_BITS = 16
@@ -271,6 +273,7 @@ def identified_language(text: Column, models: LanguageModels) -> Column:
         best = bits.argmin(axis=1)
         lowest, known = bits[np.arange(len(bits)), best], letters > 0
         excess = (lowest - models.usual[best]) / _spread(letters)
+        give_back_memory()
         return pd.DataFrame(
             {
                 "lang_pred": np.where(known, np.array(models.languages, object)[best], UNKNOWN),

@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veracity.llm.word_ids import text_slices
+from veracity.llm.word_ids import give_back_memory, text_slices
 
 PASSAGE_WORDS = 20
 # A piece ends where a hash of two words is lowest among those of so many places to either side.
@@ -172,6 +172,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array],
         *ids, texts = batch.columns
         for start, part in text_slices(texts, SLICE_BYTES):
             yield [column[start : start + len(part)] for column in ids], part
+        give_back_memory()
 
 
 def _repeated_digests(documents: DataFrame) -> np.ndarray:

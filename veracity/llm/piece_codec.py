@@ -9,6 +9,7 @@ text is marked.
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterator
 from functools import cache
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from veracity.llm.word_ids import Words, concatenated, in_groups, text_slices
+from veracity.llm.word_ids import Words, concatenated, give_back_memory, in_groups, text_slices
 
 BLANK = "▁"
 # New words are encoded in batches of texts of so many words each; both numbers bound a batch's memory.
@@ -32,6 +33,7 @@ SLICE_BYTES = 3_000_000
 # In such texts, ids are not those of the words in turn: blanks at an end or side by side, their marker, or nothing at all.
 BLANKS_COUNT = f"^$|^ | $|  |{BLANK}|\\x00"
 UNIGRAM, BPE = 1, 2
+THREADS = 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
 
@@ -214,7 +216,8 @@ class PieceCodec:
 
 @cache
 def piece_codec(content: bytes) -> PieceCodec:
-    """One codec per worker process."""
+    """One codec per worker process; batches are encoded on ``THREADS`` threads of each."""
+    os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
     return PieceCodec(content)
 
 
@@ -232,6 +235,7 @@ def encoded_pieces(text: Column, model: bytes) -> Column:
         for batch in batches:
             parts = [codec.encode(texts).as_rows() for _, texts in text_slices(batch, SLICE_BYTES)]
             yield pa.concat_arrays([Coded.of([]).as_rows(), *parts])
+            give_back_memory()
 
     return encode(text)
 

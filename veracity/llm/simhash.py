@@ -32,6 +32,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veracity.llm.word_ids import give_back_memory
 from veracity.operators.components import connected_components
 
 HASH_SEED = 42
@@ -73,6 +74,7 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     @F.pandas_udf("long")
     def fingerprints(texts: pd.Series) -> pd.Series:
         found = np.fromiter((fingerprint_of(t, shingle_words) for t in texts), np.uint64, len(texts))
+        give_back_memory()
         return pd.Series(found.view(np.int64))
 
     return fingerprints(text)

@@ -18,6 +18,7 @@ task therefore leaves at most an unlisted file, never a torn or double one.
 from __future__ import annotations
 
 import math
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 
 from veracity.llm import simple8b
 from veracity.llm.ordering import range_number, range_starts
-from veracity.llm.word_ids import ID_BYTES, Words, concatenated, gathered, in_groups, text_slices
+from veracity.llm.word_ids import ID_BYTES, Words, concatenated, gathered, give_back_memory, in_groups, text_slices
 
 MAGIC = b"TOKIDS01"
 # Text bytes that go into one file.
@@ -154,7 +155,8 @@ class TextEncoder:
 
 @cache
 def text_encoder(tokenizer_json: str) -> TextEncoder:
-    """One encoder per worker process."""
+    """One encoder per worker process. Spark runs one worker per core, so the library's own threads would only compete."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(tokenizer_json)
 
 
@@ -204,6 +206,7 @@ def encoded(documents: DataFrame, tokenizer_json: str, end_id: int | None) -> Da
                 packed = pa.BinaryArray.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds), pa.py_buffer(words)])
                 doc_ids = batch.column(0)[start : start + len(texts)]
                 yield pa.RecordBatch.from_arrays([doc_ids, packed, pa.array(counts)], ["doc_id", "packed", "count"])
+            give_back_memory()
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(encode, "doc_id long, packed binary, count long")

@@ -18,6 +18,11 @@ import pyarrow.compute as pc
 ID_BYTES = 4
 
 
+def give_back_memory() -> None:
+    """Return what past batches took to the system, since workers stay for later tasks and other stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array, size: int) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive parts of ``texts`` of about ``size`` bytes, with the number of texts before each."""
     texts = texts.cast(pa.large_string()).fill_null("")
