@@ -77,6 +77,26 @@ def margins_in_place(
     return model.transform(normed).withColumn("margin", vector_to_array("_raw")[1]).select(*docs.columns, "margin")
 
 
+def top_contributions_in_place(
+    docs: DataFrame, terms_col: str, terms: Sequence[str], weights: Sequence[float], intercept: float, scale: Sequence[float], top: int
+) -> DataFrame:
+    """``docs`` with the ``margin`` and the ``top`` terms of each row that move it most; no row moves.
+
+    ``contributions`` holds ``(term_index, contribution)`` with the largest
+    absolute contribution first, ties by index; it is empty without known terms.
+    """
+    vectors = count_vectorizer(docs.sparkSession, terms, terms_col, "_counts").transform(docs)
+    scaled = ElementwiseProduct(scalingVec=Vectors.dense(scale), inputCol="_counts", outputCol="_scaled").transform(vectors)
+    normed = Normalizer(p=2.0, inputCol="_scaled", outputCol="_features").transform(scaled)
+    weighed = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="_features", outputCol="_weighed").transform(normed)
+    # A sparse vector lists only the terms that the row holds.
+    sparse = weighed.select(*docs.columns, F.unwrap_udt("_weighed").alias("_sparse"))
+    parts = F.zip_with("_sparse.indices", "_sparse.values", lambda i, x: F.struct((-F.abs(x)).alias("size"), i.alias("term_index"), x.alias("contribution")))
+    largest = F.transform(F.slice(F.sort_array(parts), 1, top), lambda p: F.struct(p["term_index"].alias("term_index"), p["contribution"].alias("contribution")))
+    margin = F.aggregate("_sparse.values", F.lit(float(intercept)), lambda total, x: total + x)
+    return sparse.select(*docs.columns, margin.alias("margin"), largest.alias("contributions"))
+
+
 def sparse_margins(
     docs: DataFrame,
     counts: DataFrame,

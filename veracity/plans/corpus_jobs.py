@@ -13,7 +13,7 @@ from veracity.functions.text import clean_text
 from veracity.operators import corpus as corp
 from veracity.operators import sampling
 from veracity.plans.news import FAKE, REAL, news_corpus, news_with_reprints
-from veracity.session import run_dir
+from veracity.session import cut_lineage, run_dir
 from veracity.sources import sinks
 from veracity.sources.csv import csv_scan
 from veracity.sources.tables import read_table
@@ -132,22 +132,81 @@ def sample_n(spark: SparkSession, tables_dir: str, n: int | None = 1000) -> Data
     return sampling.sample_n(news_corpus(spark, tables_dir), n, "article_id", SEED)
 
 
-def deduplicated_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Articles and reprints with each cleaned text once, split so that no copy is in two splits.
+def text_copies(rows: DataFrame) -> DataFrame:
+    """One row per cleaned text of ``rows (article_id, text, label)``, by a digest of it.
 
-    Writes the texts that carry both labels as ``contradictory``. Rows meet by
-    a digest of their cleaned text, and each task first reduces its own copies.
+    ``first`` holds the smallest article id and its text, ``label`` and
+    ``other`` the smallest and largest label, ``rows`` the number of copies.
+    Each task first reduces its own copies.
     """
-    out_dir = run_dir(spark, "deduplicated_corpus")
-    copies = news_with_reprints(spark, tables_dir).groupBy(F.sha2(clean_text("text"), 256).alias("digest")).agg(
+    return rows.groupBy(text_digest()).agg(
         F.min(F.struct("article_id", "text")).alias("first"), F.min("label").alias("label"), F.max("label").alias("other"),
         F.count(F.lit(1)).alias("rows"),
     )
-    copies.select("first.*", "label", "other", "rows").write.parquet(f"{out_dir}/texts")
+
+
+def text_digest() -> F.Column:
+    return F.sha2(clean_text("text"), 256).alias("digest")
+
+
+def deduplicate(spark: SparkSession, rows: DataFrame, out_dir: str) -> PreparedCorpus:
+    """Write each cleaned text of ``rows`` once, split so that no copy is in two splits.
+
+    Texts that carry both labels are written as ``contradictory`` instead.
+    """
+    text_copies(rows).select("first.*", "label", "other", "rows").write.parquet(f"{out_dir}/texts")
     texts = spark.read.parquet(f"{out_dir}/texts")
     texts.where("label <> other").select("article_id", "text", "rows").write.parquet(f"{out_dir}/contradictory")
     columns = ["article_id", "text", "label", "rows"]
-    return write_prepared(spark, split_corpus(texts.where("label = other").select(columns)), out_dir, columns).corpus.drop("doc_id")
+    return write_prepared(spark, split_corpus(texts.where("label = other").select(columns)), out_dir, columns)
+
+
+def deduplicated_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles and reprints with each cleaned text once, split so that no copy is in two splits."""
+    out_dir = run_dir(spark, "deduplicated_corpus")
+    return deduplicate(spark, news_with_reprints(spark, tables_dir), out_dir).corpus.drop("doc_id")
+
+
+def extend_deduplicated(spark: SparkSession, corpus_dir: str, rows: DataFrame, out_dir: str) -> DataFrame:
+    """Add ``rows`` to the corpus that ``deduplicate`` or this function wrote to ``corpus_dir``.
+
+    Texts that are there keep their id, text and split, and count their new
+    copies. New texts (``is_new``) are split among themselves. A text whose
+    copies carry both labels, then or now, moves to ``contradictory``. The
+    result in ``out_dir`` can be extended in turn.
+    """
+    added = cut_lineage(text_copies(rows))
+    known = sinks.read_splits(spark, f"{corpus_dir}/corpus").select(text_digest(), "article_id", "text", "label", "rows", "split")
+    doubtful = spark.read.parquet(f"{corpus_dir}/contradictory").select(text_digest(), "article_id", "text", "rows")
+    more = added.select("digest", F.col("label").alias("low"), F.col("other").alias("high"), F.col("rows").alias("more"))
+    grown = F.col("rows") + F.coalesce("more", F.lit(0))
+
+    # Only digests, labels and counts of the new crawl meet the texts already there.
+    agrees = (F.coalesce("low", "label") == F.col("label")) & (F.coalesce("high", "label") == F.col("label"))
+    updated = cut_lineage(
+        known.join(more, "digest", "left").select("digest", "article_id", "text", "label", grown.alias("rows"), "split", agrees.alias("agrees"))
+    )
+    seen = updated.select("digest").unionByName(doubtful.select("digest"))
+    unseen = cut_lineage(added.join(seen, "digest", "left_anti").select("first.*", "label", "other", "rows"))
+
+    contradictory = doubtful.join(more, "digest", "left").select("article_id", "text", grown.alias("rows"))
+    for part in (updated.where("NOT agrees"), unseen.where("label <> other")):
+        contradictory = contradictory.unionByName(part.select("article_id", "text", "rows"))
+    contradictory.write.parquet(f"{out_dir}/contradictory")
+
+    columns = ["article_id", "text", "label", "rows"]
+    kept = updated.where("agrees").select(*columns, F.lit(False).alias("is_new"), "split")
+    fresh = split_corpus(unseen.where("label = other").select(columns)).withColumn("is_new", F.lit(True))
+    return write_prepared(spark, kept.unionByName(fresh), out_dir, [*columns, "is_new"]).corpus.drop("doc_id")
+
+
+def extend_corpus(spark: SparkSession, tables_dir: str, crawled_before: str = "2019-06-01 00:00:00+00:00") -> DataFrame:
+    """Build a corpus from the articles crawled before a time, then add the later ones without moving any text."""
+    out_dir = run_dir(spark, "extend_corpus")
+    rows = news_with_reprints(spark, tables_dir, keep=("scraped_at",))
+    is_first = F.coalesce(F.col("scraped_at") < F.lit(crawled_before).cast("timestamp"), F.lit(False))
+    deduplicate(spark, rows.where(is_first).drop("scraped_at"), f"{out_dir}/first")
+    return extend_deduplicated(spark, f"{out_dir}/first", rows.where(~is_first).drop("scraped_at"), f"{out_dir}/extended")
 
 
 def repeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

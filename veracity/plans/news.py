@@ -25,11 +25,11 @@ def news_corpus(spark: SparkSession, tables_dir: str, keep: Sequence[str] = (),
     return union_labeled([(fake, FAKE), (real, REAL)], keep=keep, null_text=null_text)
 
 
-def news_with_reprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The news corpus and the reprinted articles that the desk labelled 0 or 1."""
+def news_with_reprints(spark: SparkSession, tables_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The news corpus and the reprinted articles that the desk labelled 0 or 1, with the columns to ``keep``."""
     reprints = read_table(spark, tables_dir, "reprinted_articles").where("label IN (0, 1)")
-    rows = reprints.select("article_id", build_text(reprints).alias("text"), F.col("label").cast("int").alias("label"))
-    return news_corpus(spark, tables_dir).unionByName(rows)
+    rows = reprints.select("article_id", build_text(reprints).alias("text"), F.col("label").cast("int").alias("label"), *keep)
+    return news_corpus(spark, tables_dir, keep).unionByName(rows)
 
 
 def distinct_articles(corpus: DataFrame, keys: Sequence[str] = DOC_KEYS) -> DataFrame:

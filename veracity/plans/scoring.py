@@ -43,16 +43,21 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
 
 
+def term_lists(model: mt.LinearModelTables) -> tuple[Sequence[str], Sequence[float], Sequence[float]]:
+    """The terms of a TF-IDF model in code-point order, with their idf and coefficients."""
+    # A term without idf has no weight; one without coefficient counts for the norm only.
+    known = model.term_weights().where("term IS NOT NULL AND idf IS NOT NULL")
+    rows = known.select("term", "idf", F.coalesce("coef", F.lit(0.0))).orderBy("term").collect()
+    return tuple(zip(*rows)) if rows else ([""], [0.0], [0.0])
+
+
 def tfidf_margins(docs: DataFrame, model: mt.LinearModelTables, text_col: str = "text") -> DataFrame:
     """``docs`` with the ``margin`` of each row's cleaned text under a TF-IDF model.
 
     Rows are scored where they lie unless the vocabulary is too large for every executor.
     """
     if model.n_features <= TERMS_IN_MEMORY:
-        # A term without idf has no weight; one without coefficient counts for the norm only.
-        known = model.term_weights().where("term IS NOT NULL AND idf IS NOT NULL")
-        rows = known.select("term", "idf", F.coalesce("coef", F.lit(0.0))).orderBy("term").collect()
-        terms, idf, coef = zip(*rows) if rows else ([""], [0.0], [0.0])
+        terms, idf, coef = term_lists(model)
         with_terms = tfidf.with_terms(docs, text_col, "_terms")
         return margins_in_place(with_terms, "_terms", terms, coef, model.intercept(), idf).drop("_terms")
     docs = _numbered(docs)
