@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veracity.functions.text import clean_text, whitespace_tokens
+from veracity.operators.linear import TERMS_IN_MEMORY, count_vectorizer
+from veracity.session import cut_lineage
 
 
 def with_word_tokens(df: DataFrame, text_col: str = "text", tokens_col: str = "tokens") -> DataFrame:
@@ -81,32 +83,26 @@ def embedding_margins(
     ).drop("_mean_margin")
 
 
-def coverage_by_group(counts: DataFrame, vectors: DataFrame, docs: DataFrame, doc_cols: Sequence[str], group_col: str, weight_col: str | None = None) -> DataFrame:
-    """Tokens, unknown tokens, their share and documents without a known token, per group.
+def known_token_counts(docs: DataFrame, vectors: DataFrame, tokens_col: str = "tokens", out_col: str = "known") -> DataFrame:
+    """``docs`` with the number of each row's tokens that have a vector.
 
-    ``counts`` holds (doc, word, n); ``docs`` one row per document with its
-    group and, optionally, a weight (rows it stands for).
+    Tokens are counted where the row lies unless there are too many words for every executor.
     """
-    weight = F.col(weight_col) if weight_col else F.lit(1).cast("long")
-    known_words = vectors.select("word", F.lit(True).alias("_known"))
-    per_doc = (
-        counts.join(known_words, "word", "left")
-        .groupBy(*doc_cols)
-        .agg(
-            F.sum("n").alias("_tokens"),
-            F.sum(F.when(F.col("_known").isNull(), F.col("n")).otherwise(0)).alias("_unknown"),
-        )
-    )
-    joined = docs.join(per_doc, list(doc_cols), "left").select(
-        group_col,
-        weight.alias("_w"),
-        F.coalesce(F.col("_tokens"), F.lit(0)).alias("_tokens"),
-        F.coalesce(F.col("_unknown"), F.lit(0)).alias("_unknown"),
-    )
-    return joined.groupBy(group_col).agg(
-        F.sum(F.col("_tokens") * F.col("_w")).cast("long").alias("tokens"),
-        F.sum(F.col("_unknown") * F.col("_w")).cast("long").alias("unknown_tokens"),
-        F.sum(F.when(F.col("_tokens") == F.col("_unknown"), F.col("_w")).otherwise(0)).cast("long").alias("empty_docs"),
-    ).withColumn(
-        "oov_rate", F.coalesce(F.try_divide(F.col("unknown_tokens").cast("double"), F.col("tokens")), F.lit(0.0))
+    if vectors.count() <= TERMS_IN_MEMORY:
+        words = [r[0] for r in vectors.select("word").collect()] or [""]
+        counted = count_vectorizer(docs.sparkSession, words, tokens_col, "_counts").transform(docs)
+        total = F.aggregate(F.unwrap_udt("_counts")["values"], F.lit(0.0), lambda n, x: n + x)
+        return counted.withColumn(out_col, total.cast("long")).drop("_counts")
+    docs = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
+    known = word_counts(docs, ["_row"], tokens_col).join(vectors.select("word"), "word").groupBy("_row").agg(F.sum("n").alias(out_col))
+    return docs.join(known, "_row", "left").withColumn(out_col, F.coalesce(out_col, F.lit(0))).drop("_row")
+
+
+def coverage_by_group(docs: DataFrame, vectors: DataFrame, group_col: str, tokens_col: str = "tokens") -> DataFrame:
+    """Tokens, tokens without a vector, their share and rows without a known token, per group."""
+    counted = known_token_counts(docs, vectors, tokens_col)
+    size = F.size(tokens_col).cast("long")
+    sums = counted.groupBy(group_col).agg(
+        F.sum(size).alias("tokens"), F.sum(size - F.col("known")).alias("unknown_tokens"), F.count_if(F.col("known") == 0).alias("empty_docs")
     )
+    return sums.withColumn("oov_rate", F.coalesce(F.try_divide(F.col("unknown_tokens").cast("double"), F.col("tokens")), F.lit(0.0)))

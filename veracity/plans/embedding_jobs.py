@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from veracity.operators import embeddings as emb
 from veracity.operators.linear import fit_logistic_regression
+from veracity.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from veracity.plans.corpus_jobs import prepare_news_corpus_tables
 from veracity.plans.news import DOC_KEYS, distinct_articles, news_corpus
 from veracity.plans.scoring import GLOVE_MODEL, VECTOR_DIM, word_vectors
@@ -54,28 +55,27 @@ def word_vector_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_vectors(spark, tables_dir).report()
 
 
-def _article_word_counts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    docs = emb.with_word_tokens(distinct_articles(news_corpus(spark, tables_dir)))
-    return docs, emb.word_counts(docs, KEYS)
-
-
 def mean_embedding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per article, the mean vector of its known words (zeros when none is known)."""
     vectors = word_vectors(spark, tables_dir)
-    docs, counts = _article_word_counts(spark, tables_dir)
-    known = emb.word_vector_lookup(counts, vectors.vectors)
+    docs = emb.with_word_tokens(distinct_articles(news_corpus(spark, tables_dir)))
+    known = emb.word_vector_lookup(emb.word_counts(docs, KEYS), vectors.vectors)
     means = emb.mean_embedding(docs.select(*KEYS), known, KEYS, vectors.dim)
     return means.select("article_id", "embedding")
 
 
 def oov_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per class: tokens, tokens without a vector, their share and documents with no known token."""
-    vectors = word_vectors(spark, tables_dir)
-    docs, counts = _article_word_counts(spark, tables_dir)
-    out = emb.coverage_by_group(counts, vectors.vectors, docs.select(*KEYS, "copies"), KEYS, "label", "copies")
+    """Per class: tokens, tokens without a vector, their share and rows with no known token."""
+    docs = emb.with_word_tokens(news_corpus(spark, tables_dir)).select("label", "tokens")
+    out = emb.coverage_by_group(docs, word_vectors(spark, tables_dir).vectors, "label")
     return out.select("label", "tokens", "unknown_tokens", "oov_rate", "empty_docs")
 
 
+def nearest_words(spark: SparkSession, tables_dir: str, k: int = NEIGHBOURS) -> DataFrame:
+    """The ``k`` words closest to each word by the cosine of their vectors."""
+    return nearest_neighbours(word_vectors(spark, tables_dir).vectors, k)
+
+
 def _features(docs: DataFrame, vectors: WordVectors) -> DataFrame:
     counts = emb.word_counts(emb.with_word_tokens(docs), ["doc_id"])
     known = emb.word_vector_lookup(counts, vectors.vectors)

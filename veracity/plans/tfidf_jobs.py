@@ -98,10 +98,17 @@ def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """L2-normalised TF-IDF weights per article and vocabulary term."""
-    vocab = idf_weights(spark, tables_dir).select("term", "term_id", "idf")
-    known = tfidf.vocabulary_lookup(article_term_counts(spark, tables_dir), vocab, KEYS)
-    return tfidf.tfidf_vectors(known, KEYS).select("article_id", "term_id", "weight")
+    """L2-normalised TF-IDF weights per article and vocabulary term.
+
+    Each row's vector is made where the row lies. Copies of an article then
+    meet as vectors, and terms become rows only at the end.
+    """
+    table = idf_weights(spark, tables_dir)
+    rows = table.orderBy("term_id").collect()
+    vocabulary = FittedVocabulary(table, 0, [r["term"] for r in rows] or [""], [r["idf"] for r in rows] or [0.0])
+    vectors = vocabulary.transform(tfidf.with_terms(news_corpus(spark, tables_dir))).select(*KEYS, F.unwrap_udt("features").alias("sparse"))
+    weights = F.arrays_zip(F.col("sparse.indices").alias("term_id"), F.col("sparse.values").alias("weight"))
+    return vectors.dropDuplicates(KEYS).select("article_id", F.inline(weights))
 
 
 def _coefficient_rows(spark: SparkSession, model) -> DataFrame:
