@@ -128,3 +128,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     for i, (x, y) in enumerate(zip(a, e)):
         assert _close(x, y), f"row {i} differs:\n  got      {x!r}\n  expected {y!r}"
+
+
+def plan_of(df) -> str:
+    """The physical plan of ``df``, as Spark would run it."""
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -12,6 +12,8 @@ from veracity.operators.phrases import find_phrases
 from veracity.plans import phrase_jobs
 from veracity.plans.news import news_corpus
 
+from conftest import plan_of
+
 
 def plain_round(texts, min_pairs, min_association):
     single = Counter(u for t in texts for u in t)
@@ -63,3 +65,9 @@ def test_runs_join_from_the_left(spark):
     expected = plain_round(texts, 2, 0.3)
     assert [got[i] for i in range(len(texts))] == expected
     assert expected[0] == ["la la", "la la", "la", "x"]
+
+
+def test_texts_are_joined_where_they_lie(spark):
+    # Made-up texts.
+    frame = spark.createDataFrame([(["a", "b", "c"] * 5,), (["a", "b"],)], "tokens array<string>")
+    assert "Exchange" not in plan_of(find_phrases(frame, 1, min_pairs=2))
