@@ -1,7 +1,7 @@
 """Transformer path as Spark jobs: WordPiece ids, padded batches and batched inference.
 
 Tokenisation and inference need Python libraries, so they run in Arrow
-batches (``pandas_udf`` / ``mapInPandas``); the vocabulary is broadcast once
+batches (``pandas_udf``); the vocabulary is broadcast once
 and each Python worker builds its tokenizer and model once, then reuses them.
 Padding and masks are native array expressions.
 """
@@ -15,7 +15,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from veracity.operators.ranking import with_global_offsets
 from veracity.session import ship_library
@@ -25,6 +24,11 @@ DEFAULT_MAX_LENGTH = 64
 # Characters of a C category, other than those that count as white space.
 OTHER_CHARACTERS = r"[^\P{C}\t\n\r]"
 
+# Ids are cut short, so a text is first encoded up to this many characters for each id.
+CHARACTERS_PER_ID = 10
+# Texts encoded together: the tokenizer keeps some hundred bytes for every piece it finds.
+TEXTS_AT_ONCE = 500
+
 # What each Python worker has built, by the job's own key.
 _TOKENIZERS: dict[str, object] = {}
 _MODELS: dict[str, object] = {}
@@ -51,6 +55,12 @@ def _tokenizer(key: str, vocab: dict[str, int], max_length: int):
     return tok
 
 
+def first_words(text: str, characters: int) -> str:
+    """The whole words among the first ``characters`` of ``text``; all of it if no space lies there."""
+    end = text.rfind(" ", 0, characters) if len(text) > characters else -1
+    return text if end < 0 else text[:end]
+
+
 def wordpiece_ids(spark: SparkSession, df: DataFrame, text_col: str, vocab: DataFrame, max_length: int = DEFAULT_MAX_LENGTH) -> DataFrame:
     """Add ``input_ids`` ([CLS] pieces [SEP], at most ``max_length``) and an all-ones ``attention_mask``.
 
@@ -58,6 +68,7 @@ def wordpiece_ids(spark: SparkSession, df: DataFrame, text_col: str, vocab: Data
     whitespace normalised, CJK characters split, accents stripped,
     lower-cased, split on spaces and punctuation, then greedy longest-match
     WordPiece with [UNK] for words without a cover or over 100 characters.
+    No piece spans a space, so the first words tell the ids of a long text.
     """
     ship_library(spark)
     shared = spark.sparkContext.broadcast(load_vocabulary(vocab))
@@ -69,9 +80,15 @@ def wordpiece_ids(spark: SparkSession, df: DataFrame, text_col: str, vocab: Data
 
         other = regex.compile(OTHER_CHARACTERS)
         tok = _tokenizer(key, shared.value, max_length)
+        ids = lambda texts: [np.asarray(e.ids, dtype=np.int32) for e in tok.encode_batch([other.sub("", text).strip() for text in texts])]
         for texts in batches:
-            encoded = tok.encode_batch([other.sub("", text).strip() for text in texts.fillna("")])
-            yield pd.Series([np.asarray(e.ids, dtype=np.int32) for e in encoded])
+            found = []
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                some = texts.iloc[at : at + TEXTS_AT_ONCE].fillna("").tolist()
+                starts = [first_words(text, CHARACTERS_PER_ID * max_length) for text in some]
+                for text, start, row in zip(some, starts, ids(starts)):
+                    found.append(row if len(row) == max_length or len(start) == len(text) else ids([text])[0])
+            yield pd.Series(found)
 
     with_ids = df.withColumn("input_ids", encode(F.col(text_col)))
     return with_ids.withColumn("attention_mask", F.array_repeat(F.lit(1), F.size("input_ids")))
@@ -112,29 +129,28 @@ def batch_inference(
     ``model_factory()`` builds the model once per Python worker; the model
     maps padded ``(ids, mask)`` int arrays of shape (rows, length) to an
     array of shape (rows, ``out_dim``). Each call pads to its own longest row.
+    Only ids and masks go to Python.
     """
     ship_library(df.sparkSession)
     factory_key = uuid.uuid4().hex
-    schema = T.StructType([*df.schema.fields, T.StructField(out_col, T.ArrayType(T.DoubleType()))])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("array<double>")
+    def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         model = _MODELS.get(factory_key)
         if model is None:
             model = model_factory()
             _MODELS[factory_key] = model
-        for pdf in batches:
+        for all_ids, all_masks in batches:
             outs = []
-            for start in range(0, len(pdf), batch_size):
-                chunk = pdf.iloc[start : start + batch_size]
-                lengths = chunk[ids_col].map(len).to_numpy()
-                width = int(lengths.max()) if len(lengths) else 0
-                ids = np.zeros((len(chunk), width), dtype=np.int64)
-                mask = np.zeros((len(chunk), width), dtype=np.int64)
-                for i, (row_ids, row_mask) in enumerate(zip(chunk[ids_col], chunk[mask_col])):
+            for start in range(0, len(all_ids), batch_size):
+                rows = list(zip(all_ids.iloc[start : start + batch_size], all_masks.iloc[start : start + batch_size]))
+                width = max(len(row_ids) for row_ids, _ in rows)
+                ids = np.zeros((len(rows), width), dtype=np.int64)
+                mask = np.zeros((len(rows), width), dtype=np.int64)
+                for i, (row_ids, row_mask) in enumerate(rows):
                     ids[i, : len(row_ids)] = row_ids
                     mask[i, : len(row_mask)] = row_mask
-                result = np.asarray(model(ids, mask), dtype=np.float64).reshape(len(chunk), out_dim)
-                outs.extend(list(result))
-            yield pdf.assign(**{out_col: outs})
+                outs.extend(np.asarray(model(ids, mask), dtype=np.float64).reshape(len(rows), out_dim))
+            yield pd.Series(outs, dtype=object)
 
-    return df.mapInPandas(run, schema)
+    return df.withColumn(out_col, run(ids_col, mask_col))
