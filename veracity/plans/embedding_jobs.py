@@ -58,10 +58,8 @@ def word_vector_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mean_embedding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per article, the mean vector of its known words (zeros when none is known)."""
     vectors = word_vectors(spark, tables_dir)
-    docs = emb.with_word_tokens(distinct_articles(news_corpus(spark, tables_dir)))
-    known = emb.word_vector_lookup(emb.word_counts(docs, KEYS), vectors.vectors)
-    means = emb.mean_embedding(docs.select(*KEYS), known, KEYS, vectors.dim)
-    return means.select("article_id", "embedding")
+    docs = emb.with_word_tokens(distinct_articles(news_corpus(spark, tables_dir))).select(*KEYS, "tokens")
+    return emb.document_embeddings(docs, vectors.vectors, KEYS, vectors.dim).select("article_id", "embedding")
 
 
 def oov_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,15 +75,16 @@ def nearest_words(spark: SparkSession, tables_dir: str, k: int = NEIGHBOURS) ->
 
 
 def _features(docs: DataFrame, vectors: WordVectors) -> DataFrame:
-    counts = emb.word_counts(emb.with_word_tokens(docs), ["doc_id"])
-    known = emb.word_vector_lookup(counts, vectors.vectors)
-    means = emb.mean_embedding(docs.drop("text"), known, ["doc_id"], vectors.dim)
+    means = emb.document_embeddings(emb.with_word_tokens(docs).drop("text"), vectors.vectors, ["doc_id"], vectors.dim)
     return means.withColumn("features", array_to_vector("embedding"))
 
 
 def fit_embedding_classifier(docs: DataFrame, vectors: WordVectors, C: float = DEFAULT_C) -> LogisticRegressionModel:
     """Fit logistic regression on the mean word vectors of ``docs (doc_id, text, label)``."""
-    return fit_logistic_regression(_features(docs, vectors).select("features", "label"), C=C, n_examples=float(docs.count()))
+    # The fit reads its rows several times.
+    folder = run_dir(docs.sparkSession, "train_embeddings")
+    _features(docs, vectors).select("features", "label").write.parquet(folder)
+    return fit_logistic_regression(docs.sparkSession.read.parquet(folder), C=C, n_examples=float(docs.count()))
 
 
 def save_embedding_model(spark: SparkSession, model: LogisticRegressionModel, vectors: WordVectors, path: str) -> None:
