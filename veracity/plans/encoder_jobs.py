@@ -56,14 +56,12 @@ def encoder_head_fit_run(
     prepared = prepare_news_corpus_tables(spark, tables_dir, f"{out_dir}/corpus")
     vocab = read_table(spark, tables_dir, "wordpiece_vocab")
 
-    def features(docs: DataFrame) -> DataFrame:
-        ids = enc.wordpiece_ids(spark, docs, "text", vocab, max_length)
-        pooled = enc.batch_inference(ids, encoder_factory, "pooled", pooled_dim)
-        return pooled.withColumn("features", array_to_vector("pooled"))
-
-    train = features(prepared.corpus.where("split = 'train'")).select("features", "label")
-    model = fit_logistic_regression(train, C=C)
-    scored = model.transform(features(prepared.corpus.where("split <> 'train'"))).select(
+    # The fit reads its rows several times, so the encoder's output is written once.
+    ids = enc.wordpiece_ids(spark, prepared.corpus, "text", vocab, max_length)
+    enc.batch_inference(ids, encoder_factory, "pooled", pooled_dim).select("split", "label", "pooled").write.parquet(f"{out_dir}/pooled")
+    features = spark.read.parquet(f"{out_dir}/pooled").withColumn("features", array_to_vector("pooled"))
+    model = fit_logistic_regression(features.where("split = 'train'").select("features", "label"), C=C)
+    scored = model.transform(features.where("split <> 'train'")).select(
         "split", "label", F.col("prediction").cast("int").alias("prediction")
     )
     counts = mx.confusion_counts(scored, ["split"])
