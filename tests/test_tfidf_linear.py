@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from veracity.functions.text import clean_text, tfidf_tokens
@@ -155,3 +156,12 @@ def test_tokens_expression_matches_python(spark):
     got = [r[0] for r in df.select(tfidf_tokens(clean_text("text"))).collect()]
     want = [[t for t in _py_terms(text) if " " not in t] for _, text, _, _ in _docs()]
     assert got == want
+
+
+def test_a_fit_has_no_more_partitions_than_cores(spark, monkeypatch):
+    # Every partition sends a gradient in each iteration, so many of them would fill the disk.
+    seen = []
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, df: seen.append(df.rdd.getNumPartitions()))
+    examples = spark.range(0, 100, numPartitions=50).select((F.col("id") % 2).alias("label"))
+    fit_logistic_regression(examples, n_examples=1_000_000.0)
+    assert seen == [spark.sparkContext.defaultParallelism]
