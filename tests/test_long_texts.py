@@ -25,3 +25,11 @@ def test_texts_stay_out_of_the_model_step(spark):
     scored = enc.batch_inference(docs, lambda: lambda ids, mask: np.stack([ids.sum(1), mask.sum(1)], axis=1))
     assert "MapInPandas" not in plan_of(scored)
     assert [r.logits for r in scored.collect()] == [[3, 2], [3, 1]]
+
+
+def test_only_the_words_that_give_the_ids_leave_a_long_text(spark):
+    # Made-up texts; the second has no space, and the third too few words with a letter or digit.
+    texts = ["the report said so, again. " * 100, "a.b" * 900, "é . " * 900, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    needed = {r.id: r.needed for r in docs.select("id", enc.needed_text(docs.text, 12).alias("needed")).collect()}
+    assert needed == {0: "the report said so, again. " * 2, 1: texts[1], 2: texts[2], 3: None}

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veracity.operators.ranking import with_global_offsets
@@ -61,6 +61,18 @@ def first_words(text: str, characters: int) -> str:
     return text if end < 0 else text[:end]
 
 
+def needed_text(text: Column, max_length: int) -> Column:
+    """The start of ``text`` that its first ``max_length`` ids come from; all of it if that isn't certain.
+
+    Every word with an ASCII letter or digit has one piece at least.
+    """
+    words = max_length - 2
+    if words < 1:
+        return text
+    start = F.regexp_extract(text, f"^(?:[^A-Za-z0-9]*+[A-Za-z0-9][^ ]*+ ){{{words}}}", 0)
+    return F.when(start == "", text).otherwise(start)
+
+
 def wordpiece_ids(spark: SparkSession, df: DataFrame, text_col: str, vocab: DataFrame, max_length: int = DEFAULT_MAX_LENGTH) -> DataFrame:
     """Add ``input_ids`` ([CLS] pieces [SEP], at most ``max_length``) and an all-ones ``attention_mask``.
 
@@ -68,7 +80,8 @@ def wordpiece_ids(spark: SparkSession, df: DataFrame, text_col: str, vocab: Data
     whitespace normalised, CJK characters split, accents stripped,
     lower-cased, split on spaces and punctuation, then greedy longest-match
     WordPiece with [UNK] for words without a cover or over 100 characters.
-    No piece spans a space, so the first words tell the ids of a long text.
+    No piece spans a space, so the first words tell the ids of a long text,
+    and mostly only these go to Python.
     """
     ship_library(spark)
     shared = spark.sparkContext.broadcast(load_vocabulary(vocab))
@@ -90,7 +103,7 @@ def wordpiece_ids(spark: SparkSession, df: DataFrame, text_col: str, vocab: Data
                     found.append(row if len(row) == max_length or len(start) == len(text) else ids([text])[0])
             yield pd.Series(found)
 
-    with_ids = df.withColumn("input_ids", encode(F.col(text_col)))
+    with_ids = df.withColumn("input_ids", encode(needed_text(F.col(text_col), max_length)))
     return with_ids.withColumn("attention_mask", F.array_repeat(F.lit(1), F.size("input_ids")))
 
 
