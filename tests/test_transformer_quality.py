@@ -100,6 +100,17 @@ def test_fine_tuning_learns_and_weights_come_back(spark):
     assert all(np.allclose(back[name], matrix, rtol=1e-6) for name, matrix in tuned.items())
 
 
+def test_a_task_gives_one_model_for_all_its_workers(spark, monkeypatch):
+    merged = []
+    merge = type(spark.range(0)).mapInPandas
+    monkeypatch.setattr(type(spark.range(0)), "mapInPandas", lambda df, *args: merged.append(df.rdd.getNumPartitions()) or merge(df, *args))
+    weights = small_weights(np.random.default_rng(6))
+    train = spark.createDataFrame([(i, [1, 5 + i % 2, 2], i % 2) for i in range(400)], "doc_id long, input_ids array<int>, label int")
+    tuned = transformer_jobs.fine_tuned(train, weights, learning_rate=3e-3, workers=20)
+    assert max(merged) <= spark.sparkContext.defaultParallelism
+    assert any(not np.allclose(tuned[name], matrix) for name, matrix in weights.items())
+
+
 def test_classifier_reports_the_held_out_splits(spark, tiny_dir):
     rows = transformer_jobs.transformer_classifier(spark, tiny_dir).collect()
     assert sorted((r.split, r["class"]) for r in rows) == [("test", 0), ("test", 1), ("val", 0), ("val", 1)]

@@ -95,8 +95,9 @@ def fine_tuned(train: DataFrame, weights: Weights, epochs: int = 1, learning_rat
     """Adjust all weights to ``train (doc_id, input_ids, label)``, each row once per epoch.
 
     Each worker takes its own rows in small steps, as many workers at a time
-    as the data fill. After each fifth of an epoch their weights and moments
+    as there are cores. After each fifth of an epoch their weights and moments
     are averaged by number of rows, so a lost executor repeats one fifth at most.
+    A task adds up the models of its workers as it goes, so it holds two at a time.
     """
     spark = train.sparkSession
     ship_library(spark)
@@ -107,6 +108,7 @@ def fine_tuned(train: DataFrame, weights: Weights, epochs: int = 1, learning_rat
     if not count:
         raise ValueError("no training rows")
     workers = workers or training_partitions(count, 1000)
+    tasks = min(workers, spark.sparkContext.defaultParallelism)
     steps = max(1, math.ceil(epochs * count / (ROWS_PER_STEP * workers)))
     weights, state = dict(weights), AdamW(weights)
     done = 0
@@ -123,31 +125,44 @@ def fine_tuned(train: DataFrame, weights: Weights, epochs: int = 1, learning_rat
         if taken:
             yield pd.DataFrame({"values": [(total / taken).tobytes()], "taken": [taken], "steps": [longest]})
 
+    def learnt_by(model: Classifier, state: AdamW, taken: int, steps: int) -> pd.DataFrame:
+        return pd.DataFrame({"values": [_flat([model.weights, state.first, state.second]).tobytes()], "taken": [taken], "steps": [steps]})
+
     schema = "values binary, taken long, steps long"
     for epoch in range(epochs):
         for part in range(PARTS_PER_EPOCH):
             shared = spark.sparkContext.broadcast((weights, state, done))
 
             def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-                own, moments, step = shared.value
-                model, taken = Classifier(dict(own)), 0
-                own_state = AdamW(own)
-                own_state.first, own_state.second = dict(moments.first), dict(moments.second)
-                for frame in frames:
-                    for at in range(0, len(frame), ROWS_PER_STEP):
-                        some = frame[at : at + ROWS_PER_STEP]
-                        step, taken = step + 1, taken + len(some)
-                        slopes = model.gradients(*_padded(list(some["input_ids"])), some["label"].to_numpy())[1]
-                        own_state.apply(model.weights, slopes, rate(step), step)
-                if taken:
-                    values = _flat([model.weights, own_state.first, own_state.second]).tobytes()
-                    yield pd.DataFrame({"values": [values], "taken": [taken], "steps": [step - shared.value[2]]})
+                start, moments, before = shared.value
+
+                def finished() -> Iterator[pd.DataFrame]:
+                    """The model of each worker whose rows lie here, one after the other."""
+                    worker = None
+                    for frame in frames:
+                        for name, own in frame.groupby("worker", sort=False):
+                            if name != worker:
+                                if worker is not None:
+                                    yield learnt_by(model, own_state, taken, step - before)
+                                worker, step, taken = name, before, 0
+                                model, own_state = Classifier(dict(start)), AdamW(start)
+                                own_state.first, own_state.second = dict(moments.first), dict(moments.second)
+                            for at in range(0, len(own), ROWS_PER_STEP):
+                                some = own[at : at + ROWS_PER_STEP]
+                                step, taken = step + 1, taken + len(some)
+                                slopes = model.gradients(*_padded(list(some["input_ids"])), some["label"].to_numpy())[1]
+                                own_state.apply(model.weights, slopes, rate(step), step)
+                    if worker is not None:
+                        yield learnt_by(model, own_state, taken, step - before)
+
+                yield from average(finished())
 
             order = F.xxhash64(F.lit(epoch), "doc_id")
-            some = rows.where(F.pmod(order, F.lit(PARTS_PER_EPOCH)) == part).repartition(workers, order).sortWithinPartitions(order)
-            learnt = some.select("input_ids", "label").mapInPandas(learn, schema)
+            some = rows.where(F.pmod(order, F.lit(PARTS_PER_EPOCH)) == part).withColumn("worker", F.pmod(F.hash(order), F.lit(workers)))
+            dealt = some.repartitionById(tasks, F.col("worker") % tasks).sortWithinPartitions("worker", order)
+            learnt = dealt.select("worker", "input_ids", "label").mapInPandas(learn, schema)
             # Averages of averages, so that the driver gets few models.
-            merged = learnt.repartition(math.ceil(math.sqrt(workers))).mapInPandas(average, schema).toPandas()
+            merged = learnt.repartition(math.ceil(math.sqrt(tasks))).mapInPandas(average, schema).toPandas()
             for values, _, taken_steps in average(iter([merged])).__next__().itertuples(index=False) if len(merged) else ():
                 _unflat(np.frombuffer(values), [weights, state.first, state.second])
                 done += taken_steps
