@@ -9,7 +9,7 @@ from veracity.plans import scoring
 from conftest import plan_of
 
 
-@pytest.mark.parametrize("lookup", [scoring.vocabulary_lookup])
+@pytest.mark.parametrize("lookup", [scoring.vocabulary_lookup, scoring.word_vector_lookup])
 def test_lookups_shuffle_no_terms(spark, tiny_dir, monkeypatch, lookup):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
