@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from veracity.plans import scoring
+from veracity.plans import embedding_jobs, scoring
 
 from conftest import plan_of
 
@@ -25,3 +25,7 @@ def test_lookups_shuffle_no_terms(spark, tiny_dir, monkeypatch, lookup):
         assert rows and joined.columns == columns and sorted(map(str, joined.collect())) == rows
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_copies_of_an_article_meet_as_means(spark, tiny_dir):
+    assert "first(text" not in plan_of(embedding_jobs.mean_embedding(spark, tiny_dir))

@@ -58,7 +58,13 @@ def word_vector_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mean_embedding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per article, the mean vector of its known words (zeros when none is known)."""
     vectors = word_vectors(spark, tables_dir)
-    docs = emb.with_word_tokens(distinct_articles(news_corpus(spark, tables_dir))).select(*KEYS, "tokens")
+    corpus = news_corpus(spark, tables_dir)
+    if vectors.vectors.count() * vectors.dim <= emb.VALUES_IN_MEMORY:
+        # Copies of an article meet as means, which are smaller than texts.
+        docs = emb.with_word_tokens(corpus).select(*KEYS, "tokens")
+        means = emb.mean_embedding_in_place(docs, vectors.vectors, vectors.dim).select(*KEYS, "embedding")
+        return means.dropDuplicates(KEYS).select("article_id", "embedding")
+    docs = emb.with_word_tokens(distinct_articles(corpus)).select(*KEYS, "tokens")
     return emb.document_embeddings(docs, vectors.vectors, KEYS, vectors.dim).select("article_id", "embedding")
 
 
