@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from veracity.plans import embedding_jobs, scoring
+from veracity.plans import embedding_jobs, scoring, sketch_jobs
 
 from conftest import plan_of
 
@@ -29,3 +29,7 @@ def test_lookups_shuffle_no_terms(spark, tiny_dir, monkeypatch, lookup):
 
 def test_copies_of_an_article_meet_as_means(spark, tiny_dir):
     assert "first(text" not in plan_of(embedding_jobs.mean_embedding(spark, tiny_dir))
+
+
+def test_distinct_terms_are_not_split_again(spark, tiny_dir):
+    assert "split(term" not in plan_of(sketch_jobs.approx_distinct_terms(spark, tiny_dir))
