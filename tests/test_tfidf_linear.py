@@ -11,7 +11,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from veracity.functions.text import clean_text, tfidf_tokens
+from veracity.functions.text import clean_text, ngrams, tfidf_tokens
 from veracity.operators import tfidf
 from veracity.operators.linear import fit_logistic_regression, sparse_margins
 from veracity.plans.tfidf_jobs import fit_vocabulary
@@ -76,6 +76,16 @@ def test_vocabulary_and_idf(rows, k):
     assert ids == {t: i for i, t in enumerate(terms)}
 
 
+def test_ngrams_are_counted_in_batches(spark):
+    texts = [["to", "be", "or", "not", "to", "be"], ["to", "be"], [], ["be"], ["to", "to", "to"], None]
+    docs = spark.createDataFrame([(t,) for t in texts], "words array<string>").repartition(2)
+    counted = tfidf.ngram_frequency(docs, min_df=1)
+    expected = tfidf.document_frequency(docs.select(ngrams("words").alias("terms")), min_df=1)
+    assert sorted(counted.collect()) == sorted(expected.select(counted.columns).collect())
+    assert {r["term"]: (r["df"], r["cf"]) for r in tfidf.ngram_frequency(docs).collect()} == {"to": (3, 6), "be": (3, 4), "to be": (2, 3)}
+    assert tfidf.ngram_frequency(docs.where("size(words) = 0")).count() == 0
+
+
 def _brute_matrix(terms, idf):
     index = {t: i for i, t in enumerate(terms)}
     rows = []
