@@ -8,6 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from conftest import plan_of
 from veracity.operators import resampling
 from veracity.operators.encoder import wordpiece_ids
 from veracity.operators.transformer import Classifier, load_weights, weights_table
@@ -143,3 +144,10 @@ def test_intervals_match_theory_under_any_partitioning(spark):
         reach = 1.96 * math.sqrt(variance / 4000)
         assert math.isclose(estimate, mean, abs_tol=1e-12) and abs(low - mean + reach) < 0.2 * reach and abs(high - mean - reach) < 0.2 * reach
     assert resampling.accuracy_intervals(right.limit(0), "article_id", ["a"]) in ([], [("a", "none", None, None, None)])
+
+
+def test_texts_are_encoded_and_scored_in_one_python_worker(spark, tiny_dir):
+    texts = spark.createDataFrame([(1, "Stocks rise today"), (2, None)], "i int, text string")
+    scored = transformer_jobs.published_logits(spark, tiny_dir, texts)
+    assert plan_of(scored.select("i", "logits")).count("ArrowEvalPython") == 1
+    assert [len(r["logits"]) for r in scored.collect()] == [2, 2]

@@ -9,7 +9,7 @@ Padding and masks are native array expressions.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -87,21 +87,21 @@ def wordpiece_ids(spark: SparkSession, df: DataFrame, text_col: str, vocab: Data
     shared = spark.sparkContext.broadcast(load_vocabulary(vocab))
     key = uuid.uuid4().hex
 
+    # Not an iterator of batches, so that a model can read the ids in the same Python worker.
     @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(texts: pd.Series) -> pd.Series:
         import regex
 
         other = regex.compile(OTHER_CHARACTERS)
         tok = _tokenizer(key, shared.value, max_length)
         ids = lambda texts: [np.asarray(e.ids, dtype=np.int32) for e in tok.encode_batch([other.sub("", text).strip() for text in texts])]
-        for texts in batches:
-            found = []
-            for at in range(0, len(texts), TEXTS_AT_ONCE):
-                some = texts.iloc[at : at + TEXTS_AT_ONCE].fillna("").tolist()
-                starts = [first_words(text, CHARACTERS_PER_ID * max_length) for text in some]
-                for text, start, row in zip(some, starts, ids(starts)):
-                    found.append(row if len(row) == max_length or len(start) == len(text) else ids([text])[0])
-            yield pd.Series(found)
+        found = []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            some = texts.iloc[at : at + TEXTS_AT_ONCE].fillna("").tolist()
+            starts = [first_words(text, CHARACTERS_PER_ID * max_length) for text in some]
+            for text, start, row in zip(some, starts, ids(starts)):
+                found.append(row if len(row) == max_length or len(start) == len(text) else ids([text])[0])
+        return pd.Series(found, dtype=object)
 
     with_ids = df.withColumn("input_ids", encode(needed_text(F.col(text_col), max_length)))
     return with_ids.withColumn("attention_mask", F.array_repeat(F.lit(1), F.size("input_ids")))
@@ -135,35 +135,43 @@ def batch_inference(
     out_dim: int = 2,
     batch_size: int = 64,
     ids_col: str = "input_ids",
-    mask_col: str = "attention_mask",
+    mask_col: str | None = "attention_mask",
 ) -> DataFrame:
     """Run a caller-supplied model over encoded rows, ``batch_size`` rows per call.
 
     ``model_factory()`` builds the model once per Python worker; the model
     maps padded ``(ids, mask)`` int arrays of shape (rows, length) to an
     array of shape (rows, ``out_dim``). Each call pads to its own longest row.
-    Only ids and masks go to Python.
+    Only ids and masks go to Python. Without ``mask_col`` all of a row's ids
+    count, and ids that a Python function makes stay in its worker.
     """
     ship_library(df.sparkSession)
     factory_key = uuid.uuid4().hex
 
-    @F.pandas_udf("array<double>")
-    def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def infer(all_ids: pd.Series, all_masks: pd.Series | None) -> pd.Series:
         model = _MODELS.get(factory_key)
         if model is None:
             model = model_factory()
             _MODELS[factory_key] = model
-        for all_ids, all_masks in batches:
-            outs = []
-            for start in range(0, len(all_ids), batch_size):
-                rows = list(zip(all_ids.iloc[start : start + batch_size], all_masks.iloc[start : start + batch_size]))
-                width = max(len(row_ids) for row_ids, _ in rows)
-                ids = np.zeros((len(rows), width), dtype=np.int64)
-                mask = np.zeros((len(rows), width), dtype=np.int64)
-                for i, (row_ids, row_mask) in enumerate(rows):
-                    ids[i, : len(row_ids)] = row_ids
-                    mask[i, : len(row_mask)] = row_mask
-                outs.extend(np.asarray(model(ids, mask), dtype=np.float64).reshape(len(rows), out_dim))
-            yield pd.Series(outs, dtype=object)
-
-    return df.withColumn(out_col, run(ids_col, mask_col))
+        outs = []
+        for start in range(0, len(all_ids), batch_size):
+            some = list(all_ids.iloc[start : start + batch_size])
+            masks = [np.ones(len(row)) for row in some] if all_masks is None else all_masks.iloc[start : start + batch_size]
+            width = max(len(row_ids) for row_ids in some)
+            ids = np.zeros((len(some), width), dtype=np.int64)
+            mask = np.zeros((len(some), width), dtype=np.int64)
+            for i, (row_ids, row_mask) in enumerate(zip(some, masks)):
+                ids[i, : len(row_ids)] = row_ids
+                mask[i, : len(row_mask)] = row_mask
+            outs.extend(np.asarray(model(ids, mask), dtype=np.float64).reshape(len(some), out_dim))
+        return pd.Series(outs, dtype=object)
+
+    @F.pandas_udf("array<double>")
+    def run(ids: pd.Series, masks: pd.Series) -> pd.Series:
+        return infer(ids, masks)
+
+    @F.pandas_udf("array<double>")
+    def run_unmasked(ids: pd.Series) -> pd.Series:
+        return infer(ids, None)
+
+    return df.withColumn(out_col, run_unmasked(ids_col) if mask_col is None else run(ids_col, mask_col))

@@ -30,12 +30,15 @@ DECAYS = (0.9, 0.999)
 
 
 def with_logits(docs: DataFrame, vocabulary: DataFrame, weights: Weights, text_col: str = "text") -> DataFrame:
-    """``docs`` with the transformer's two ``logits`` for each row's uncleaned text; no row moves."""
+    """``docs`` with the transformer's two ``logits`` for each row's uncleaned text; no row moves.
+
+    Each task encodes and scores in one Python worker.
+    """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(weights)
     encoded = enc.wordpiece_ids(spark, docs, text_col, vocabulary)
     classify = lambda: Classifier(shared.value)
-    return enc.batch_inference(encoded, lambda: lambda ids, mask: classify()(ids, mask > 0)).drop("input_ids", "attention_mask")
+    return enc.batch_inference(encoded, lambda: lambda ids, mask: classify()(ids, mask > 0), mask_col=None).drop("input_ids", "attention_mask")
 
 
 def published_logits(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame:
